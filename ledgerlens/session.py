@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -9,6 +10,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Version of the layout of stored tables and stream state; a new layout
+#: gets a new folder instead of reading state written by an older one.
+STORE_LAYOUT = "layout-2"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
@@ -28,12 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def input_key(path: str) -> str:
+    """A short stable name for an input location, so outputs computed from
+    different inputs never share a folder."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under :func:`shared_dir` for one job's outputs."""
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return "/".join([base, "ledgerlens", *parts])
+    return "/".join([base, "ledgerlens", STORE_LAYOUT, *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
@@ -48,5 +60,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
          .config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.sql.adaptive.enabled", "true")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.driver.memory", os.environ.get("LEDGERLENS_DRIVER_MEMORY", "8g")))
     return b.getOrCreate()

@@ -66,10 +66,9 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of client XML files (no subfolders, ``*.xml`` only,
     case-sensitive) as deliveries.  The file name, URL-decoded, is the
     client id; the modification time stands for the delivery time."""
-    raw = (spark.read.option("wholetext", "true")
-           .option("pathGlobFilter", "*.xml")
+    raw = (spark.read.option("pathGlobFilter", "*.xml")
            .option("recursiveFileLookup", "false")
-           .text(folder))
+           .text(folder, wholetext=True))
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(name.alias("file_name"),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),

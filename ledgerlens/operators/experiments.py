@@ -127,13 +127,17 @@ def lift(units: DataFrame) -> DataFrame:
         F.when(control_rate != 0, abs_lift / control_rate).alias("rel_lift"))
 
 
+def _inv(n: Column) -> Column:
+    return F.try_divide(F.lit(1.0), n.cast("double"))
+
+
 def _z_test(n0: Column, c0: Column, n1: Column, c1: Column) -> dict[str, Column]:
     p0, p1 = safe_ratio(c0, n0), safe_ratio(c1, n1)
     pooled = safe_ratio(c0 + c1, n0 + n1)
-    se = F.sqrt(pooled * (1 - pooled) * (1.0 / n0 + 1.0 / n1))
+    se = F.sqrt(pooled * (1 - pooled) * (_inv(n0) + _inv(n1)))
     z = F.when(se > 0, (p1 - p0) / se)
     p_value = 2 * (1 - normal_cdf(F.abs(z)))
-    half = Z_975 * F.sqrt(p0 * (1 - p0) / n0 + p1 * (1 - p1) / n1)
+    half = Z_975 * F.sqrt(p0 * (1 - p0) * _inv(n0) + p1 * (1 - p1) * _inv(n1))
     return {"p0": p0, "p1": p1, "z": z, "p_value": p_value,
             "ci_low": (p1 - p0) - half, "ci_high": (p1 - p0) + half}
 
@@ -172,12 +176,13 @@ def _power_columns(n0: Column, n1: Column, p0: Column, effect: float, z_a: float
                    z_b: float) -> dict[str, Column]:
     k = z_a + z_b
     var0 = p0 * (1 - p0)
-    s = F.sqrt(var0 * (1.0 / n0 + 1.0 / n1))
+    s = F.sqrt(var0 * (_inv(n0) + _inv(n1)))
     ok = (s > 0) & (p0 > 0)
+    ratio = F.try_divide(F.lit(effect), s)
     return {
         "mde": F.when(ok, k * s),
         "n_required": F.when(ok, F.ceil(2 * var0 * (k / effect) ** 2)).cast("long"),
-        "power": F.when(ok, normal_cdf(effect / s - z_a) + normal_cdf(-effect / s - z_a)),
+        "power": F.when(ok, normal_cdf(ratio - z_a) + normal_cdf(-ratio - z_a)),
     }
 
 
@@ -282,7 +287,7 @@ def audit(units: DataFrame, exposures: DataFrame, experiments: DataFrame,
     z_a = Z_975 if alpha == 0.05 else NormalDist().inv_cdf(1 - alpha / 2)
     p = _pairs(units)
     t = _z_test(F.col("n0"), F.col("c0"), F.col("n1"), F.col("c1"))
-    half = z_a * F.sqrt(t["p0"] * (1 - t["p0"]) / F.col("n0") + t["p1"] * (1 - t["p1"]) / F.col("n1"))
+    half = z_a * F.sqrt(t["p0"] * (1 - t["p0"]) * _inv(F.col("n0")) + t["p1"] * (1 - t["p1"]) * _inv(F.col("n1")))
     pc = _power_columns(F.col("n0"), F.col("n1"), t["p0"], effect, z_a, Z_80)
     dur = duration(exposures, experiments, min_days)
     ctrl = experiments.select("experiment_id", "control_variant")

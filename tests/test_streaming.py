@@ -37,8 +37,12 @@ def _deliver(spark, df, order_col, landing, slices, start, stop):
         time.sleep(1.1)  # distinct modification times keep the delivery order
 
 
+def _rows(df):
+    return sorted((tuple((v is None, v) for v in r) for r in df.collect()), key=repr)
+
+
 def _same(a, b):
-    return sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    return _rows(a) == _rows(b)
 
 
 @pytest.fixture(scope="module")

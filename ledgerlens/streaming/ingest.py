@@ -122,7 +122,7 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
         _write_batch(new_first_arrivals(spark, batch, table, batch_id), table, batch_id, "event_date")
 
     run_stream(file_stream(spark, source, schema, max_files), handle, checkpoint)
-    return spark.read.parquet(table).drop("batch_id")
+    return spark.read.parquet(table).select(*schema.fieldNames(), "event_date", "is_late")
 
 
 def gateway_error_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

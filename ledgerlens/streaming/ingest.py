@@ -43,6 +43,26 @@ def _history(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
+def _touched(rows: DataFrame, part: str) -> list:
+    """Distinct values of the calendar partition column ``part`` (a day,
+    week or month) in a batch.  Their number is bounded by the calendar, not
+    by the data, so they are fetched to the driver and used as a partition
+    filter on history: Spark does not prune partitions on the right side of
+    an anti join by itself, and without the filter every batch would read
+    the whole history."""
+    return [r[0] for r in rows.select(part).distinct().collect()]
+
+
+def _history_in(spark: SparkSession, path: str, batch_id: int, rows: DataFrame,
+                part: str) -> DataFrame | None:
+    """History of ``path`` restricted to the partitions ``rows`` touch."""
+    hist = _history(spark, path, batch_id)
+    if hist is None:
+        return None
+    values = _touched(rows, part)
+    return hist.where(F.col(part).isin(values) if values else F.lit(False))
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     if partition_by:
         # one writer per partition value keeps the file count per batch low
@@ -102,9 +122,10 @@ def new_first_arrivals(spark: SparkSession, batch: DataFrame, table: str, batch_
     """Events of the batch whose ``event_id`` no earlier batch wrote to
     ``table``, which is partitioned by ``part`` (``event_date`` or
     ``event_month``).  Copies share ``event_time``, so the anti join on
-    (part, event_id) only reads the table's partitions the batch touches."""
+    (part, event_id) only needs the table's partitions the batch touches,
+    and only those are read."""
     rows = _event_rows(batch)
-    hist = _history(spark, table, batch_id)
+    hist = _history_in(spark, table, batch_id, rows, part)
     if hist is not None:
         rows = rows.join(hist.select(part, "event_id"), [part, "event_id"], "left_anti")
     other = "event_month" if part == "event_date" else "event_date"
@@ -177,7 +198,9 @@ def visits_conversion_stream(spark: SparkSession, source: str, output: str, chec
         _write_batch(new.drop("is_late"), f"{out}/events", batch_id, "event_month")
         mine = spark.read.parquet(f"{out}/events").where(F.col("batch_id") == batch_id)
         days = mine.select("event_month", "event_date").distinct()
-        stored = spark.read.parquet(f"{out}/events").where(F.col("batch_id") <= batch_id)
+        months = _touched(mine, "event_month")
+        stored = spark.read.parquet(f"{out}/events").where(
+            (F.col("batch_id") <= batch_id) & F.col("event_month").isin(months))
         touched = stored.join(days, ["event_month", "event_date"], "left_semi")
         conv = daily_conversion(daily_visits(touched.drop("batch_id", "event_month", "event_date")))
         # every touched day is rebuilt whole; the newest batch per day wins on read
@@ -208,7 +231,7 @@ def weekly_aov_stream(spark: SparkSession, source: str, output: str, checkpoint:
         o = (batch.select("order_id", monday_week_label("order_date").alias("week_num"), "amount")
              .dropDuplicates(["order_id"]))
         o = o.withColumn("_wk", F.coalesce(F.col("week_num"), F.lit("none")))
-        hist = _history(spark, f"{out}/orders", batch_id)
+        hist = _history_in(spark, f"{out}/orders", batch_id, o, "_wk")
         if hist is not None:
             o = o.join(hist.select("_wk", "order_id"), ["_wk", "order_id"], "left_anti")
         _write_batch(o.select("order_id", "_wk"), f"{out}/orders", batch_id, "_wk")

@@ -78,15 +78,22 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_documents(files: DataFrame) -> DataFrame:
     """Parse every document: adds ``malformed`` (not well-formed XML) and
     ``deals``, the document's ``crdeal`` elements in document order.
-    Commented-out deals are not elements and never appear."""
+    Commented-out deals are not elements and never appear.
+
+    The parsed document is produced by a generator over a one-element array.
+    Filters that callers put on columns derived from it (such as the file
+    status) cannot be pushed below a generator, so each document is parsed
+    exactly once; as a plain projection, the optimizer would inline the
+    parse into every pushed-down predicate and parse documents many times."""
+    keep = [c for c in files.columns if c != "content"]
     doc = F.from_xml(F.col("content"), DOCUMENT_SCHEMA, XML_OPTIONS)
-    parsed = files.withColumn("_doc", doc)
+    parsed = files.select(*keep, F.explode(F.array(doc)).alias("_doc"))
     comp_deals = F.flatten(F.transform(F.coalesce(F.col("_doc.comp"), F.array()),
                                        lambda c: F.coalesce(c["crdeal"], F.array())))
     root_deals = F.coalesce(F.col("_doc.crdeal"), F.array())
     malformed = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
     return parsed.select(
-        *[c for c in files.columns if c != "content"],
+        *keep,
         malformed.alias("malformed"),
         F.when(~malformed, F.concat(root_deals, comp_deals)).alias("deals"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import credit
 from ledgerlens.plans import credit_jobs
 from ledgerlens.session import output_dir
-from ledgerlens.sources.credit_files import current_xml_files, latest_deliveries
+from ledgerlens.sources.credit_files import latest_deliveries
 from ledgerlens.sources.tables import read_table
 
 
@@ -24,10 +24,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 def _states_job(spark: SparkSession, folder: str, fallbacks: bool, name: str) -> DataFrame:
     """Write rejected files and the loan-state table; return the table."""
     out = output_dir(spark, name)
-    parsed = credit.classify(credit.parse_documents(current_xml_files(_files(spark, folder))))
-    (parsed.where(F.col("status").isin("malformed", "bad_date"))
-     .select("file_name", "received_at", F.col("status").alias("reason"))
-     .write.mode("overwrite").parquet(f"{out}/rejected"))
+    parsed = credit_jobs.parse_once(spark, _files(spark, folder), out)
+    credit_jobs.write_rejected(parsed, f"{out}/rejected")
     (credit.states_from_documents(parsed.where(F.col("status") == "ok"), fallbacks)
      .write.mode("overwrite").parquet(f"{out}/loan_states"))
     return spark.read.parquet(f"{out}/loan_states")

@@ -65,8 +65,11 @@ def _history_in(spark: SparkSession, path: str, batch_id: int, rows: DataFrame,
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     if partition_by:
-        # one writer per partition value keeps the file count per batch low
-        df = df.repartition(*partition_by)
+        # group rows by partition value so each value gets few files; the
+        # rebalance hint lets adaptive execution split a large value (a busy
+        # day) over several writers and merge small ones, where a plain
+        # repartition would send each value to a single task
+        df = df.hint("rebalance", *partition_by)
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))

@@ -284,15 +284,17 @@ def _attribute_class(text: Column, kind: str) -> Column:
 
 def parse_quality(files: DataFrame) -> DataFrame:
     """How often each parsed state attribute was valid, absent, empty or
-    unreadable, over the states of the current accepted files."""
+    unreadable, over the states of the current accepted files.
+
+    Each attribute of a state is classified once, into an (attribute, class)
+    row, and the rows are counted per attribute with a map-side partial
+    aggregate, so only four small rows per task are shuffled."""
     docs = accepted_documents(current_xml_files(files))
     st = _explode_deals(docs, ["file_name"]).select(F.explode("deal.deallife").alias("st"))
     kinds = {"dldateclc": "date", "dlflstat": "int", "dldayexp": "int", "dlamtexp": "amount"}
     classes = ("valid", "absent", "empty", "invalid")
-    aggs = [F.count_if(_attribute_class(F.col("st")[f"_{a}"], k) == c).alias(f"{a}__{c}")
-            for a, k in kinds.items() for c in classes]
-    one = st.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias("attribute"),
-                              *[F.col(f"{a}__{c}").cast("long").alias(c) for c in classes])
-                     for a in kinds])
-    return one.select(F.inline(rows))
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"),
+                               _attribute_class(F.col("st")[f"_{a}"], k).alias("cls"))
+                      for a, k in kinds.items()])
+    return st.select(F.inline(pairs)).groupBy("attribute").agg(
+        *[F.count_if(F.col("cls") == c).cast("long").alias(c) for c in classes])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Text of ``<name>.sql`` in this package."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

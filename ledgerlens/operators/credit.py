@@ -214,27 +214,27 @@ def client_risk_report_as_of(states: DataFrame, first: str = "2024-01-31",
     """The client risk report as it stood at every month end in
     ``[first, last]``, from states dated on or before that day.
 
-    Each state is current for the month ends from its date up to (not
-    including) the date of the loan's next newer state.  A window over each
-    loan finds that next date, and each state is expanded only to the month
-    ends where it is current, so the work grows with loans x months, never
-    with states x months."""
+    Only a loan's last state of each calendar month can be current at a
+    month end, so states are first reduced to that one per loan and month
+    (an aggregate, computed partially before the shuffle, so a loan with a
+    very long history is never gathered whole).  A window over the reduced
+    rows, at most one per month of history, finds the next month with a
+    state; each row is then current for the month ends up to that month and
+    is expanded only to those, so the work grows with loans x months."""
     f, l = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     lo, hi = f.year * 12 + f.month - 1, l.year * 12 + l.month - 1
     s = states.where(F.col("Report_Date").isNotNull())
-    w = Window.partitionBy("Client_id", "Loan_id").orderBy("Report_Date", "deal_pos", "state_pos")
-    s = s.withColumn("_next", F.lead("Report_Date").over(w))
-    day = F.to_date("Report_Date")
-    nxt = F.date_sub(F.to_date("_next"), 1)
-    # first month end on or after the state's date
-    start = _month_index(day)
-    # last month end strictly before the next state's date
-    stop = F.when(F.col("_next").isNull(), F.lit(hi)).otherwise(
-        F.when(F.last_day(nxt) == nxt, _month_index(nxt)).otherwise(_month_index(nxt) - 1))
-    start = F.greatest(start, F.lit(lo))
-    stop = F.least(stop, F.lit(hi))
+    month = _month_index(F.to_date("Report_Date")).alias("_mi")
+    # latest state of the month with the tie order of the latest-loan snapshot
+    pick = F.max_by(F.struct("Loan_Status", "Days_Expired", "Expired_Amount"),
+                    F.struct("Report_Date", "deal_pos", "state_pos"))
+    m = (s.groupBy("Client_id", "Loan_id", month).agg(pick.alias("_s"))
+         .select("Client_id", "Loan_id", "_mi", "_s.*"))
+    m = m.withColumn("_next", F.lead("_mi").over(Window.partitionBy("Client_id", "Loan_id").orderBy("_mi")))
+    start = F.greatest(F.col("_mi"), F.lit(lo))
+    stop = F.least(F.coalesce(F.col("_next") - 1, F.lit(hi)), F.lit(hi))
     months = F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<int>"))
-    cur = s.select("*", F.explode(months).alias("_m"))
+    cur = m.select("*", F.explode(months).alias("_m"))
     cur = cur.withColumn("as_of", F.last_day(F.make_date((F.col("_m") / 12).cast("int"),
                                                          (F.col("_m") % 12 + 1).cast("int"), F.lit(1))))
     return risk_metrics(cur, ["as_of", "Client_id"], closed_status, dpd)
@@ -248,8 +248,14 @@ def file_validation(files: DataFrame) -> DataFrame:
         "file_name", "received_at", "status",
         F.col("n_deals").alias("deals"), F.col("n_states").alias("states"))
     c = c.dropDuplicates(["file_name", "received_at"])
-    latest = F.max("received_at").over(Window.partitionBy("file_name"))
-    return c.select("*", (F.col("received_at") < latest).alias("superseded"))
+    # the newest delivery time per name, from the delivery table without
+    # parsing, as a partial aggregate joined back: a name delivered very
+    # often is reduced before its shuffle instead of being gathered whole
+    # into one window partition
+    latest = files.groupBy("file_name").agg(F.max("received_at").alias("_latest"))
+    return (c.join(latest, "file_name")
+            .select("file_name", "received_at", "status", "deals", "states",
+                    (F.col("received_at") < F.col("_latest")).alias("superseded")))
 
 
 def deals_raw(files: DataFrame) -> DataFrame:

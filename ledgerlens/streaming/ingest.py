@@ -275,14 +275,20 @@ def credit_files_stream(spark: SparkSession, source: str, output: str, checkpoin
         hist = _history(spark, f"{out}/deliveries", batch_id)
         if hist is not None:
             d = d.join(hist.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
-        parsed = credit.classify(credit.parse_documents(d))
-        _write_batch(parsed.select("file_name", "received_at", "status"), f"{out}/deliveries", batch_id)
-        log = spark.read.parquet(f"{out}/deliveries").where(F.col("batch_id") == batch_id)
-        _write_batch(log.where(F.col("status") != "ok").select(
-            "file_name", "received_at", F.col("status").alias("reason")), f"{out}/rejected", batch_id)
-        ok = parsed.where(F.col("status") == "ok")
-        states = credit.states_from_documents(ok, fallbacks, keep=("received_at",))
-        _write_batch(states, f"{out}/loan_states", batch_id)
+        # the batch's documents feed two outputs; keep them parsed in memory
+        # (recomputed from the batch if an executor is lost) instead of
+        # parsing them once per output
+        parsed = credit.classify(credit.parse_documents(d)).persist()
+        try:
+            _write_batch(parsed.select("file_name", "received_at", "status"), f"{out}/deliveries", batch_id)
+            log = spark.read.parquet(f"{out}/deliveries").where(F.col("batch_id") == batch_id)
+            _write_batch(log.where(F.col("status") != "ok").select(
+                "file_name", "received_at", F.col("status").alias("reason")), f"{out}/rejected", batch_id)
+            ok = parsed.where(F.col("status") == "ok")
+            states = credit.states_from_documents(ok, fallbacks, keep=("received_at",))
+            _write_batch(states, f"{out}/loan_states", batch_id)
+        finally:
+            parsed.unpersist()
 
     run_stream(file_stream(spark, source, schema, max_files), handle, checkpoint)
     cols = ["Client_id", "received_at", *credit.STATE_COLUMNS[1:]]

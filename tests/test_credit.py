@@ -177,8 +177,9 @@ def test_side_reports_laws(spark, sf001):
         last[r.Client_id] = r.Total_Loans
 
 
-def test_as_of_matches_direct_statement(spark, sf001):
-    df, raw = _table(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_as_of_matches_direct_statement(spark, request, which):
+    df, raw = _table(spark, request.getfixturevalue(which))
     states = [s for s in B.loan_states(raw) if s[2] is not None]
     got = {(r.as_of, r.Client_id): (r.Total_Loans, r.Ratio_Closed, r.Sum_Expired_30_plus)
            for r in C.client_risk_report_as_of(C.loan_states(df)).collect()}

@@ -2,7 +2,8 @@
 
 Each function takes a ``SparkSession`` and the export folder.  Jobs that
 write tables put them under the session's shared folder
-(``spark.checkpoint.dir``), one fixed subfolder per job, overwritten on rerun.
+(``spark.checkpoint.dir``), one subfolder per job and export folder,
+overwritten when the job runs again over the same export.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import credit
 from ledgerlens.plans import credit_jobs
-from ledgerlens.session import output_dir
+from ledgerlens.session import job_dir
 from ledgerlens.sources.credit_files import latest_deliveries
 from ledgerlens.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _states_job(spark: SparkSession, folder: str, fallbacks: bool, name: str) -> DataFrame:
     """Write rejected files and the loan-state table; return the table."""
-    out = output_dir(spark, name)
+    out = job_dir(spark, name, folder)
     parsed = credit_jobs.parse_once(spark, _files(spark, folder), out)
     credit_jobs.write_rejected(parsed, f"{out}/rejected")
     (credit.states_from_documents(parsed.where(F.col("status") == "ok"), fallbacks)
@@ -52,17 +53,17 @@ def risk_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_risk_report(spark: SparkSession, folder: str) -> DataFrame:
-    return credit_jobs.run_credit_table_job(spark, folder, output_dir(spark, "credit_xml_risk_report"))
+    return credit_jobs.run_credit_table_job(spark, folder, job_dir(spark, "credit_xml_risk_report", folder))
 
 
 def xml_risk_report_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
     return credit_jobs.run_credit_table_job(
-        spark, folder, output_dir(spark, "credit_xml_risk_report_fallbacks"), fallbacks=True)
+        spark, folder, job_dir(spark, "credit_xml_risk_report_fallbacks", folder), fallbacks=True)
 
 
 def risk_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as one semicolon-separated file; return it read back."""
-    path = output_dir(spark, "risk_report_csv_export", "report_csv")
+    path = job_dir(spark, "risk_report_csv_export", folder, "report_csv")
     credit_jobs.write_report_csv(risk_report(spark, folder), path)
     return credit_jobs.read_report_csv(spark, path)
 

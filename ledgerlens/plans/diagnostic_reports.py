@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import diagnostics as D
-from ledgerlens.session import output_dir
+from ledgerlens.session import job_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the visit table; return it read back."""
-    path = output_dir(spark, "daily_visits")
+    path = job_dir(spark, "daily_visits", folder)
     _visits(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import experiments as X
-from ledgerlens.session import output_dir
+from ledgerlens.session import job_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def _units(spark: SparkSession, folder: str, internal: bool = True) -> DataFrame
 
 def exposure_units(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the unit table; return it read back."""
-    path = output_dir(spark, "ab_exposure_units")
+    path = job_dir(spark, "ab_exposure_units", folder)
     _units(spark, folder, internal=False).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -62,7 +62,7 @@ def time_to_purchase_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit(spark: SparkSession, folder: str, alpha: float = 0.05, effect: float = 0.0025) -> DataFrame:
     """Build and write the audit table; return it read back."""
-    path = output_dir(spark, "ab_test_audit")
+    path = job_dir(spark, "ab_test_audit", folder)
     X.audit(_units(spark, folder), read_table(spark, folder, "ab_exposures"),
             read_table(spark, folder, "experiments"), alpha, effect
             ).write.mode("overwrite").parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import commerce
-from ledgerlens.session import output_dir
+from ledgerlens.session import job_dir
 from ledgerlens.sources.tables import ShopSnapshot, distinct_orders, distinct_users, read_table
 
 #: Characters stripped around a typed country code, as a regex class:
@@ -59,14 +59,14 @@ def ingest_orders(orders: DataFrame, path: str, quarantine_path: str) -> str:
 
 
 def users_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    path = output_dir(spark, "users_clean")
+    path = job_dir(spark, "users_clean", folder)
     ingest_users(read_table(spark, folder, "shop_users"), path)
     return spark.read.parquet(path)
 
 
 def orders_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    path = output_dir(spark, "orders_clean")
-    ingest_orders(read_table(spark, folder, "shop_orders"), path, output_dir(spark, "orders_quarantine"))
+    path = job_dir(spark, "orders_clean", folder)
+    ingest_orders(read_table(spark, folder, "shop_orders"), path, job_dir(spark, "orders_quarantine", folder))
     return spark.read.parquet(path).drop("order_month")
 
 
@@ -99,4 +99,4 @@ def refresh_kpis(snapshot: ShopSnapshot, output: str) -> DataFrame:
 
 
 def commerce_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_kpis(ShopSnapshot(spark, folder), output_dir(spark, "commerce_kpi_refresh"))
+    return refresh_kpis(ShopSnapshot(spark, folder), job_dir(spark, "commerce_kpi_refresh", folder))

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import input_key, output_dir
+from ledgerlens.session import job_dir
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import ingest
 
 
 def _dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    base = output_dir(spark, name, input_key(folder))
+    base = job_dir(spark, name, folder)
     return f"{base}/out", f"{base}/checkpoint"
 
 

@@ -48,6 +48,13 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "ledgerlens", STORE_LAYOUT, *parts])
 
 
+def job_dir(spark: SparkSession, job: str, input_folder: str, *parts: str) -> str:
+    """The output folder of ``job`` run over ``input_folder``: one per job
+    and input, so runs over different exports never overwrite each other's
+    tables, and a rerun over the same export replaces its own."""
+    return output_dir(spark, job, input_key(input_folder), *parts)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """Like :func:`output_dir` but unique per call."""
     return output_dir(spark, *parts, uuid.uuid4().hex)

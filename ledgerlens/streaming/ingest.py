@@ -115,20 +115,26 @@ def _event_rows(batch: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(*cols), F.col("ingested_at"))
     b = batch.groupBy("event_id").agg(first.alias("_r")).select(
         "event_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-    return b.select("*", F.to_date("event_time").alias("event_date"),
-                    F.date_format("event_time", "yyyy-MM").alias("event_month"),
+    return b.select("*", *_calendar(),
                     (interval_micros("ingested_at", "event_time") > LATE_AFTER_US).alias("is_late"))
 
 
+def _calendar() -> list:
+    """The day and month partition columns of an event."""
+    return [F.to_date("event_time").alias("event_date"),
+            F.date_format("event_time", "yyyy-MM").alias("event_month")]
+
+
 def new_first_arrivals(spark: SparkSession, batch: DataFrame, table: str, batch_id: int,
                        part: str = "event_date") -> DataFrame:
     """Events of the batch whose ``event_id`` no earlier batch wrote to
     ``table``, which is partitioned by ``part`` (``event_date`` or
     ``event_month``).  Copies share ``event_time``, so the anti join on
     (part, event_id) only needs the table's partitions the batch touches,
-    and only those are read."""
+    and only those are read.  The partitions are taken from the raw batch
+    (copies share ``event_time``), which needs no shuffle."""
     rows = _event_rows(batch)
-    hist = _history_in(spark, table, batch_id, rows, part)
+    hist = _history_in(spark, table, batch_id, batch.select(*_calendar()), part)
     if hist is not None:
         rows = rows.join(hist.select(part, "event_id"), [part, "event_id"], "left_anti")
     other = "event_month" if part == "event_date" else "event_date"

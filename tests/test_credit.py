@@ -56,6 +56,8 @@ def test_fallbacks_read_the_older_layout(files):
 
 
 def test_bad_files_are_rejected_whole(spark):
+    # made-up deliveries: a document cut off mid-way, an impossible date,
+    # a good file and a plain-text note
     rows = [("trunc.xml", WHEN, '<r><crdeal dlref="A"><deallife dlflstat="1"/></crdeal><crdeal'),
             ("baddate.xml", WHEN, '<r><crdeal dlref="A"><deallife dldateclc="2025-02-30"/></crdeal></r>'),
             ("good.xml", WHEN, '<r><crdeal dlref="A"><deallife dldateclc="2024-02-29" dlflstat="2"/></crdeal></r>'),
@@ -83,6 +85,7 @@ def test_folder_reader_takes_only_xml_files(spark, docs, workdir):
     for name, text in docs.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
             f.write(text)
+    # made-up extra files: names the folder reader must skip, and one it must decode
     for extra in ("upper.XML", "old.xml.bak", os.path.join("sub", "nested.xml"), "50% off.xml"):
         with open(os.path.join(folder, extra), "w", encoding="utf-8") as f:
             f.write('<r><crdeal dlref="Z"><deallife dlflstat="2"/></crdeal></r>')

@@ -111,3 +111,51 @@ def test_guardrail_variance_matches_direct(spark, sf001):
         var = sum((x - mean) ** 2 for x in xs) / (n - 1) if n > 1 else None
         assert math.isclose(g[k].revenue_per_user, mean, rel_tol=1e-12, abs_tol=1e-12)
         assert (var is None and g[k].revenue_var is None) or math.isclose(g[k].revenue_var, var, rel_tol=1e-9)
+
+
+def _direct_tests(units, by=None):
+    """Two-proportion tests of each variant against its experiment's
+    control (within each segment when ``by`` is given), from unit rows."""
+    Phi = NormalDist().cdf
+    counts = {}
+    for u in units:
+        key = (u.experiment_id, getattr(u, by) if by else None)
+        n, c = counts.setdefault(key, {}).get(u.variant, (0, 0))
+        counts[key][u.variant] = (n + 1, c + int(u.converted))
+    control = {u.experiment_id: u.control_variant for u in units}
+    out = {}
+    for (exp, seg), per in counts.items():
+        n0, c0 = per.get(control[exp], (0, 0))
+        for v, (n1, c1) in per.items():
+            if v == control[exp]:
+                continue
+            z = pv = None
+            if n0 and n1:
+                p = (c0 + c1) / (n0 + n1)
+                se = math.sqrt(p * (1 - p) * (1 / n0 + 1 / n1))
+                if se > 0:
+                    z = (c1 / n1 - c0 / n0) / se
+                    pv = 2 * (1 - Phi(abs(z)))
+            out[(exp, seg, v)] = (n0, c0, n1, c1, z, pv)
+    return out
+
+
+def _close(a, b, tol):
+    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= tol)
+
+
+@pytest.mark.parametrize("by", [None, "platform", "user_type"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tests_match_direct_computation(spark, request, which, by):
+    from ledgerlens.sources.tables import read_table
+    folder = request.getfixturevalue(which)
+    t = {n: read_table(spark, folder, n) for n in ("ab_exposures", "experiments", "shop_orders")}
+    units = X.exposure_units(t["ab_exposures"], t["experiments"], t["shop_orders"], keep_internal=True)
+    want = _direct_tests(units.collect(), by)
+    got_df = X.significance(units) if by is None else X.segments(units, by)
+    got = {(r.experiment_id, r[by] if by else None, r.variant): r for r in got_df.collect()}
+    assert got.keys() == want.keys()
+    for k, (n0, c0, n1, c1, z, pv) in want.items():
+        r = got[k]
+        assert (r.n0, r.c0, r.n1, r.c1) == (n0, c0, n1, c1)
+        assert _close(r.z, z, 1e-9) and _close(r.p_value, pv, 1e-7)

@@ -61,8 +61,11 @@ def _sign(x: Column) -> Column:
     return F.when(x < 0, F.lit(-1)).otherwise(F.lit(1))
 
 
-def _idiv(n: Column, d: Column) -> Column:
-    """Exact floor division of non-negative longs (``n div d``)."""
+def floor_div(n: Column, d: Column) -> Column:
+    """Floor division of non-negative longs (``n div d``).  The quotient of
+    the exact multiple ``n - n % d`` is formed in double arithmetic, which is
+    exact while ``n`` stays below 2**53 (about 9e15, far above any cents sum
+    of a week or count of users)."""
     return ((n - n % d) / d).cast("long")
 
 
@@ -72,7 +75,7 @@ def round_ratio_half_up(num: Column, den: Column, scale: int = 100) -> Column:
     on floating-point error.  NULL when ``den`` is 0 or NULL."""
     n = num.cast("long") * scale
     d = den.cast("long")
-    q = _idiv(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
+    q = floor_div(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
     out = (_sign(n) * _sign(d) * q).cast("double") / scale
     return F.when(d.isNotNull() & (d != 0) & n.isNotNull(), out)
 
@@ -82,7 +85,7 @@ def round_ratio_half_even(num: Column, den: Column, scale: int = 100) -> Column:
     halves to the even digit (1/32 as a percentage gives 3.12)."""
     n = F.abs(num.cast("long") * scale)
     d = F.abs(den.cast("long"))
-    q = _idiv(n, d)
+    q = floor_div(n, d)
     r = n - q * d
     up = (r * 2 > d) | ((r * 2 == d) & (q % 2 == 1))
     q = q + F.when(up, F.lit(1)).otherwise(F.lit(0))

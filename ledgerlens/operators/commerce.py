@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
-    _idiv,
     cents,
     clean_lower,
     elapsed_days,
+    floor_div,
     month_label,
     monday_week_label,
     percent_half_up,
@@ -204,7 +204,7 @@ def weekly_aov_growth(orders: DataFrame) -> DataFrame:
         F.sum(cents("amount")).alias("_c"), F.count("amount").alias("_n"))
     c, n = F.col("_c"), F.col("_n")
     aov_cents = F.when(n > 0, F.when(c < 0, -1).otherwise(1)
-                       * _idiv(F.abs(c) * 2 + n, n * 2))
+                       * floor_div(F.abs(c) * 2 + n, n * 2))
     weekly = weekly.select("week_num", aov_cents.alias("_a"))
     prev = F.lag("_a").over(Window.orderBy(F.asc_nulls_first("week_num")))
     weekly = weekly.select("week_num", "_a", prev.alias("_p"))

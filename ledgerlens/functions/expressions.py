@@ -62,11 +62,10 @@ def _sign(x: Column) -> Column:
 
 
 def floor_div(n: Column, d: Column) -> Column:
-    """Floor division of non-negative longs (``n div d``).  The quotient of
-    the exact multiple ``n - n % d`` is formed in double arithmetic, which is
-    exact while ``n`` stays below 2**53 (about 9e15, far above any cents sum
-    of a week or count of users)."""
-    return ((n - n % d) / d).cast("long")
+    """Floor division of non-negative longs (``n div d``), exact over the
+    whole long range: the exact multiple ``n - n % d`` is divided as a
+    decimal, so no floating-point rounding is involved."""
+    return ((n - n % d).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
 
 
 def round_ratio_half_up(num: Column, den: Column, scale: int = 100) -> Column:

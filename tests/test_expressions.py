@@ -67,3 +67,13 @@ def test_exact_mean_of_two_decimal_amounts(spark):
     df = spark.createDataFrame([(Decimal("1.00"),), (Decimal("1.01"),), (Decimal("1.01"),), (None,)], "a decimal(18,2)")
     m = df.agg(X.exact_mean("a").alias("m")).first().m
     assert math.isclose(m, 3.02 / 3, rel_tol=0, abs_tol=1e-15)
+
+
+def test_ratio_rounding_is_exact_for_large_longs(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    big = 2**61 + 12345
+    df = spark.createDataFrame([(big, 3), (big + 1, 7), (-(big // 100), 9)], "a long, b long")
+    got = [r.r for r in df.select(X.round_ratio_half_up(F.col("a"), F.col("b"), scale=1).alias("r")).collect()]
+    want = [float((Decimal(a) / Decimal(b)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+            for a, b in [(big, 3), (big + 1, 7), (-(big // 100), 9)]]
+    assert got == want

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MICROS_PER_HOUR, interval_micros, monday_week_label
+from ledgerlens.functions.expressions import MICROS_PER_HOUR, floor_div, interval_micros, monday_week_label
 from ledgerlens.operators import credit
 from ledgerlens.operators.diagnostics import daily_conversion, daily_visits
 from ledgerlens.sources.credit_files import xml_names
@@ -258,7 +258,7 @@ def weekly_aov_stream(spark: SparkSession, source: str, output: str, checkpoint:
         F.sum("n_amount").alias("n"))
     c, n = F.col("c"), F.col("n")
     aov = F.when(n > 0, F.when(c < 0, -1).otherwise(1)
-                 * ((F.abs(c) * 2 + n) - (F.abs(c) * 2 + n) % (n * 2)) / (n * 2) / 100.0)
+                 * floor_div(F.abs(c) * 2 + n, n * 2) / 100.0)
     return s.select("week_num", "orders", aov.alias("AOV"))
 
 

@@ -13,6 +13,7 @@ summed as decimals so totals do not depend on partitioning.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,10 +75,21 @@ def month_end_date(year_text: Column, month_text: Column) -> Column:
                   .cast("timestamp_ntz"))
 
 
-def status_from_label(label: Column) -> Column:
+#: Status words of the older layout's ``dlflstatref`` and the codes they stand for.
+STATUS_LABELS = {"closed": 2, "open": 1}
+#: The same two words in Ukrainian, as some bureau files write them ("closed", "open").
+#: Pass ``{**STATUS_LABELS, **UKRAINIAN_STATUS_LABELS}`` to accept both spellings.
+UKRAINIAN_STATUS_LABELS = {"закрита": 2, "відкрита": 1}
+
+
+def status_from_label(label: Column, labels: Mapping[str, int] = STATUS_LABELS) -> Column:
+    """Status code of a status word (trimmed, compared in lower case); 0 for
+    any other word or none."""
     lab = F.lower(trimmed(label))
-    return (F.when(lab == "closed", F.lit(2)).when(lab == "open", F.lit(1))
-            .otherwise(F.lit(0)).cast("long"))
+    out = F.lit(0)
+    for word, code in reversed(list(labels.items())):
+        out = F.when(lab == word.lower(), F.lit(code)).otherwise(out)
+    return out.cast("long")
 
 
 def accepted_documents(files: DataFrame) -> DataFrame:
@@ -98,12 +110,14 @@ def _explode_deals(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def states_from_documents(docs: DataFrame, fallbacks: bool = False,
-                          keep: tuple[str, ...] = ()) -> DataFrame:
+                          keep: tuple[str, ...] = (),
+                          status_labels: Mapping[str, int] = STATUS_LABELS) -> DataFrame:
     """One typed row per ``deallife`` of accepted documents.
 
     With ``fallbacks``, an absent id, date or status is read from the older
     layout: the first child ``dlref`` element, ``dlyear``/``dlmonth`` (last
-    day of that month) and ``dlflstatref`` ('closed' 2, 'open' 1)."""
+    day of that month) and ``dlflstatref`` through ``status_labels``
+    ('closed' 2, 'open' 1 by default)."""
     deals = _explode_deals(docs, ["file_name", *keep])
     st = deals.select("*", F.posexplode("deal.deallife").alias("state_pos", "st"))
     d, s = F.col("deal"), F.col("st")
@@ -116,7 +130,7 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
         date = F.when(s["_dldateclc"].isNull(),
                       F.coalesce(month_end_date(s["_dlyear"], s["_dlmonth"]),
                                  F.lit(_MISSING_DATE).cast("timestamp_ntz"))).otherwise(date)
-        status = F.when(s["_dlflstat"].isNull(), status_from_label(s["_dlflstatref"])).otherwise(status)
+        status = F.when(s["_dlflstat"].isNull(), status_from_label(s["_dlflstatref"], status_labels)).otherwise(status)
     return st.select(
         F.col("file_name").alias("Client_id"),
         *keep,
@@ -130,10 +144,12 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
     )
 
 
-def loan_states(files: DataFrame, fallbacks: bool = False) -> DataFrame:
+def loan_states(files: DataFrame, fallbacks: bool = False,
+                status_labels: Mapping[str, int] = STATUS_LABELS) -> DataFrame:
     """Loan-state table of the delivery folder: the current ``.xml`` files,
     minus rejected ones, flattened to one typed row per state."""
-    return states_from_documents(accepted_documents(current_xml_files(files)), fallbacks)
+    return states_from_documents(accepted_documents(current_xml_files(files)), fallbacks,
+                                 status_labels=status_labels)
 
 
 def _latest_order() -> list[Column]:

@@ -207,3 +207,17 @@ def test_deals_raw_counts_every_deal(spark, sf001):
         if status == "ok":
             want += len(ET.fromstring(content.encode("utf-8")).findall(".//crdeal"))
     assert C.deals_raw(df).count() == want
+
+
+def test_older_layout_status_words_are_configurable(spark):
+    # made-up older-layout document whose status words are written in Ukrainian
+    doc = ('<r><comp><crdeal><dlref>K1</dlref>'
+           '<deallife dlyear="2024" dlmonth="1" dlflstatref=" Відкрита "/>'
+           '<deallife dlyear="2024" dlmonth="2" dlflstatref="закрита"/></crdeal></comp></r>')
+    files = spark.createDataFrame([("ua.xml", WHEN, doc)], FILES)
+    default = [r.Loan_Status for r in C.loan_states(files, fallbacks=True).orderBy("state_pos").collect()]
+    assert default == [0, 0]
+    both = {**C.STATUS_LABELS, **C.UKRAINIAN_STATUS_LABELS}
+    rows = C.loan_states(files, fallbacks=True, status_labels=both).orderBy("state_pos").collect()
+    assert [(r.Loan_id, r.Report_Date.date(), r.Loan_Status) for r in rows] == [
+        ("K1", dt.date(2024, 1, 31), 1), ("K1", dt.date(2024, 2, 29), 2)]

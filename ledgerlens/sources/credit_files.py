@@ -11,6 +11,7 @@ files, and never brings documents to the driver.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,17 +63,65 @@ def current_xml_files(files: DataFrame) -> DataFrame:
     return latest_deliveries(xml_names(files)).select("file_name", "received_at", "content")
 
 
+#: Charsets Spark decodes itself; a file declaring any other charset is
+#: decoded by Python's codecs in an Arrow-batched pandas UDF.
+JVM_CHARSETS = ("UTF-8", "UTF8", "US-ASCII", "ASCII", "ISO-8859-1", "LATIN1",
+                "UTF-16", "UTF-16BE", "UTF-16LE")
+_DECLARED = r"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
+
+
+def declared_charset(raw: Column) -> Column:
+    """Charset of an XML file's bytes: UTF-16 after a UTF-16 byte-order mark,
+    else the prolog's ``encoding`` declaration, else UTF-8 (the XML default)."""
+    bom = F.hex(F.substring(raw, 1, 2))
+    head = F.decode(F.substring(raw, 1, 256), "ISO-8859-1")
+    enc = F.upper(F.regexp_extract(head, _DECLARED, 1))
+    return (F.when(bom.isin("FEFF", "FFFE"), F.lit("UTF-16"))
+            .when(enc == "", F.lit("UTF-8")).otherwise(enc))
+
+
+def _jvm_text(raw: Column, charset: Column) -> Column:
+    text = F.decode(raw, "UTF-8")
+    for cs in ("US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE"):
+        text = F.when(charset == cs, F.decode(raw, cs)).otherwise(text)
+    text = F.when(charset.isin("ASCII"), F.decode(raw, "US-ASCII")).when(
+        charset == "LATIN1", F.decode(raw, "ISO-8859-1")).otherwise(text)
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
+def _python_text(raw: pd.Series, charset: pd.Series) -> pd.Series:
+    """Decode file bytes with a charset only Python knows; NULL when the
+    charset is unknown, so the file is classified as malformed."""
+    out = []
+    for b, cs in zip(raw, charset):
+        try:
+            out.append(None if b is None else bytes(b).decode(cs).lstrip("\ufeff"))
+        except (LookupError, UnicodeDecodeError):
+            out.append(None)
+    return pd.Series(out, dtype=object)
+
+
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of client XML files (no subfolders, ``*.xml`` only,
     case-sensitive) as deliveries.  The file name, URL-decoded, is the
-    client id; the modification time stands for the delivery time."""
-    raw = (spark.read.option("pathGlobFilter", "*.xml")
-           .option("recursiveFileLookup", "false")
-           .text(folder, wholetext=True))
+    client id; the modification time stands for the delivery time.
+
+    Files are read as bytes and decoded by their declared charset: in the
+    JVM for UTF-8 and the other charsets Spark knows, and by Python's codecs
+    only for files that declare another one (such as windows-1251)."""
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
+           .option("recursiveFileLookup", "false").load(folder))
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return raw.select(name.alias("file_name"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                      F.col("value").alias("content"))
+    files = raw.select(name.alias("file_name"),
+                       F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+                       "content", declared_charset(F.col("content")).alias("_cs"))
+    in_jvm = F.col("_cs").isin(*JVM_CHARSETS)
+    jvm = files.where(in_jvm).select("file_name", "received_at",
+                                     _jvm_text(F.col("content"), F.col("_cs")).alias("content"))
+    other = files.where(~in_jvm).select("file_name", "received_at",
+                                        F.pandas_udf(_python_text, "string")(
+                                            F.col("content"), F.col("_cs")).alias("content"))
+    return jvm.unionByName(other)
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

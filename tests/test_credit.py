@@ -221,3 +221,27 @@ def test_older_layout_status_words_are_configurable(spark):
     rows = C.loan_states(files, fallbacks=True, status_labels=both).orderBy("state_pos").collect()
     assert [(r.Loan_id, r.Report_Date.date(), r.Loan_Status) for r in rows] == [
         ("K1", dt.date(2024, 1, 31), 1), ("K1", dt.date(2024, 2, 29), 2)]
+
+
+def test_folder_reader_decodes_declared_charsets(spark, workdir):
+    folder = os.path.join(workdir, "enc")
+    os.makedirs(folder)
+    # made-up files in several encodings, one naming a charset that does not exist
+    files = {
+        "cp.xml": ('<?xml version="1.0" encoding="windows-1251"?><r><comp><crdeal><dlref>K1</dlref>'
+                   '<deallife dlyear="2024" dlmonth="1" dlflstatref="закрита"/></crdeal></comp></r>').encode("cp1251"),
+        "bom.xml": b'\xef\xbb\xbf<?xml version="1.0"?><r><crdeal dlref="U"><deallife dlflstat="2"/></crdeal></r>',
+        "wide.xml": ('<?xml version="1.0" encoding="UTF-16"?><r><crdeal dlref="W"><deallife dlflstat="1"/>'
+                     '</crdeal></r>').encode("utf-16"),
+        "bogus.xml": b'<?xml version="1.0" encoding="no-such-charset"?><r/>',
+    }
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    docs = read_xml_folder(spark, folder)
+    labels = {**C.STATUS_LABELS, **C.UKRAINIAN_STATUS_LABELS}
+    got = sorted(map(tuple, C.loan_states(docs, fallbacks=True, status_labels=labels)
+                     .select("Client_id", "Loan_id", "Loan_Status").collect()))
+    assert got == [("bom.xml", "U", 2), ("cp.xml", "K1", 2), ("wide.xml", "W", 1)]
+    assert [tuple(r) for r in C.rejected_documents(docs).select("file_name", "reason").collect()] == [
+        ("bogus.xml", "malformed")]

@@ -116,12 +116,12 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
                        "content", declared_charset(F.col("content")).alias("_cs"))
     in_jvm = F.col("_cs").isin(*JVM_CHARSETS)
-    jvm = files.where(in_jvm).select("file_name", "received_at",
-                                     _jvm_text(F.col("content"), F.col("_cs")).alias("content"))
-    other = files.where(~in_jvm).select("file_name", "received_at",
-                                        F.pandas_udf(_python_text, "string")(
-                                            F.col("content"), F.col("_cs")).alias("content"))
-    return jvm.unionByName(other)
+    # one scan: the pandas UDF receives bytes only for files Spark cannot
+    # decode (NULL for the rest), so Arrow carries almost nothing for them
+    in_python = F.pandas_udf(_python_text, "string")(
+        F.when(~in_jvm, F.col("content")), F.col("_cs"))
+    text = F.when(in_jvm, _jvm_text(F.col("content"), F.col("_cs"))).otherwise(in_python)
+    return files.select("file_name", "received_at", text.alias("content"))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

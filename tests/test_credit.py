@@ -245,3 +245,15 @@ def test_folder_reader_decodes_declared_charsets(spark, workdir):
     assert got == [("bom.xml", "U", 2), ("cp.xml", "K1", 2), ("wide.xml", "W", 1)]
     assert [tuple(r) for r in C.rejected_documents(docs).select("file_name", "reason").collect()] == [
         ("bogus.xml", "malformed")]
+
+
+def test_declared_charset_reads_the_prolog(spark):
+    from ledgerlens.sources.credit_files import declared_charset
+    rows = [(b"<?xml version='1.0' encoding='windows-1251'?><r/>",),
+            (b'  <?xml version="1.0"   encoding = "utf-8" ?><r/>',),
+            (b"<r/>",),
+            ("<r/>".encode("utf-16"),),
+            (b'<?xml version="1.0"?><r a="encoding=\'koi8-r\'"/>',)]
+    df = spark.createDataFrame(rows, "raw binary")
+    got = [r.cs for r in df.select(declared_charset(F.col("raw")).alias("cs")).collect()]
+    assert got == ["WINDOWS-1251", "UTF-8", "UTF-8", "UTF-16", "UTF-8"]

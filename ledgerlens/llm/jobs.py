@@ -4,11 +4,29 @@ operation with production parameters and returns its result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.sharding import shard_documents, text_or_empty
 from ledgerlens.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets overlap by 85% or more."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), threshold=0.85)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken from every document when sources are weighted 1, 2, 3 in turn
+    and none is repeated more than three times."""
+    mix = mix_sources(read_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes; equal texts share a shard."""
+    placed = shard_documents(read_table(spark, folder, "documents")
+                             .select("doc_id", "text", F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32")))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

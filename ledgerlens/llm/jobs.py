@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.sharding import shard_documents, text_or_empty
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, table_path
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +31,8 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
                              .select("doc_id", "text", F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32")))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts apart from white space, and which of them stays."""
+    return exact_duplicates(spark, table_path(folder, "documents")).withColumnRenamed("digest", "text_sha256")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.sharding import shard_documents, text_or_empty
 from ledgerlens.sources.tables import read_table, table_path
 
+QUALITY_THRESHOLD = 0.3  # documents that score less are rejected
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets overlap by 85% or more."""
@@ -36,3 +39,12 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with equal texts apart from white space, and which of them stays."""
     return exact_duplicates(spark, table_path(folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside a fixed fifth of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = score_quality(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+BLOCK_ROWS = 4096
 BLOCK_BYTES = 4 << 20  # text bytes handled at once; bounds the numpy temporaries of one task
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -39,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int = BLOCK_ROWS) -> Iterator[Block]:
     """Cuts a string column into blocks of whole texts without copying them.
 
     Null texts count as empty. A text longer than a block gets one of its own."""
@@ -52,7 +53,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
     at = 0
     while at < len(texts):
         stop = int(np.searchsorted(ends, ends[at] + block_bytes, side="right")) - 1
-        stop = min(max(stop, at + 1), len(texts))
+        stop = min(max(stop, at + 1), at + block_rows, len(texts))
         yield Block(at, data[ends[at]:ends[stop]], ends[at:stop + 1] - ends[at])
         at = stop
 

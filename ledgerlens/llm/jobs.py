@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontamination import tag_benchmark_items
 from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
@@ -48,3 +49,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, item_id) for every benchmark item that occurs in a document."""
+    tagged = tag_benchmark_items(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                 read_table(spark, folder, "benchmark"))
+    return tagged.select("doc_id", F.explode("benchmark_items").alias("item_id"))

@@ -11,6 +11,7 @@ from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.quality import score_quality
+from ledgerlens.llm.repeated_text import remove_repeated_text
 from ledgerlens.llm.sharding import shard_documents, text_or_empty
 from ledgerlens.sources.tables import read_table, table_path
 
@@ -56,3 +57,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tag_benchmark_items(read_table(spark, folder, "documents").select("doc_id", "text"),
                                  read_table(spark, folder, "benchmark"))
     return tagged.select("doc_id", F.explode("benchmark_items").alias("item_id"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated 200-byte string takes from each document."""
+    cut = remove_repeated_text(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,8 +16,12 @@ from ledgerlens.llm.tables import stored
 from ledgerlens.session import fresh_dir
 from ledgerlens.streaming.ingest import file_stream
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on local disk, without reserving disk space ahead for each of its many small parts.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_white_space(text: Column) -> Column:
@@ -54,15 +58,17 @@ def register_texts(stream: DataFrame, registry: str, checkpoint: str, id_column:
         batch.write.mode("overwrite").parquet(f"{registry}/batch={batch_id}")
 
     spark = stream.sparkSession
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         changed = _entries(_located(stream, id_column, text_column, digest).drop("body"), "digest")
         query = (changed.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def resolve_duplicates(files: DataFrame, entries: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -213,7 +213,8 @@ def tag_benchmark_items(documents: DataFrame, benchmark: DataFrame, copied: floa
     weights = latent_space(documents.select(F.col(text_column).cast("string").alias("text")))
     name = "benchmark_items"
     columns = [c for c in documents.columns if c != name]
-    tagged = documents.select(F.struct(*columns).alias("row"), F.col(text_column).cast("string").alias("text"),
+    others = [c for c in columns if c != text_column] or [F.lit(None).alias("none")]
+    tagged = documents.select(F.struct(*others).alias("row"), F.col(text_column).cast("string").alias("text"),
                               F.array().cast("array<long>").alias("before"))
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tagged.schema)
     for part in range(parts):
@@ -222,4 +223,5 @@ def tag_benchmark_items(documents: DataFrame, benchmark: DataFrame, copied: floa
         tagged = (tagged.mapInArrow(_tagger(spark.sparkContext.broadcast(index), copied, paraphrased, answered),
                                     f"{types}, items array<long>")
                   .select("row", "text", F.array_union("before", "items").alias("before")))
-    return tagged.select(*[F.col(f"row.`{c}`") for c in columns], F.col("before").alias(name))
+    return tagged.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in columns],
+                         F.col("before").alias(name))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import tag_benchmark_items
 from ledgerlens.llm.exact_duplicates import exact_duplicates
+from ledgerlens.llm.language_model import score_texts
+from ledgerlens.llm.licenses import NOTICES, find_licenses
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.quality import score_quality
@@ -65,3 +67,16 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learnt from all but a fixed tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents carry the notice of which license."""
+    templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    return find_licenses(read_table(spark, folder, "documents"), templates)

@@ -151,7 +151,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, neighbours: int = 15,
     known = labels.select(F.col(id_column).alias("id"), F.col("label").cast("int").alias("label"))
     model = train(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), known, max_labelled)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in documents.columns if c not in ("score", text_column)]
+    others = [c for c in documents.columns if c not in ("score", text_column)] or [F.lit(None).alias("none")]
     rows = documents.select(F.struct(*others).alias("row"), F.col(text_column).cast("string").alias("text"))
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     scored = rows.mapInArrow(_scorer(shared, neighbours), f"row {types['row']}, text string, score double")

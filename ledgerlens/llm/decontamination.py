@@ -139,6 +139,15 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return (x / np.where(length > 0, length, 1)).astype(np.float32)
 
 
+def _sums_of(sums: dict[int, np.ndarray], length: int) -> np.ndarray:
+    """Sums over ``length`` neighbouring steps, made of the sums over fewer."""
+    if length not in sums:
+        half = length // 2
+        a, b = _sums_of(sums, length - half), _sums_of(sums, half)
+        sums[length] = a[:len(b) - length + half] + b[length - half:]
+    return sums[length]
+
+
 def find_items(index: Index, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
     """(text, item) -> best (share of the item, share of its answer) among the candidates."""
     steps = len(words) // STEP + 1
@@ -146,17 +155,11 @@ def find_items(index: Index, words: np.ndarray, first: np.ndarray) -> dict[tuple
     terms[:len(words)] = _terms(words)
     sums = {1: sum(index.weights[terms[i::STEP]] for i in range(STEP))}
 
-    def stretches_of(length: int) -> np.ndarray:
-        if length not in sums:
-            half = length // 2
-            sums[length] = stretches_of(length - half)[:steps - length + 1] + stretches_of(half)[length - half:]
-        return sums[length]
-
     short = _short(words)
     best: dict[tuple[int, int], tuple[float, float]] = {}
     for length, (members, vectors) in index.by_steps.items():
         reach = min(length, steps)
-        stretches = stretches_of(reach)
+        stretches = _sums_of(sums, reach)
         least = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", stretches, stretches))
         at, which = np.nonzero(stretches @ vectors.T >= np.maximum(least, 1e-6)[:, None])
         # An item's words in a stretch bound the common subsequence, give or take the stretch's ends.

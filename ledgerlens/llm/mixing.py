@@ -25,6 +25,11 @@ def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -
                                                      (order % len(weights) + 1).cast("int")))
 
 
+def flattened_weights(sources: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """Adds weights that grow more slowly than the sources, so small ones gain and large ones lose share."""
+    return sources.withColumn("weight", F.pow(F.greatest("source_size", F.lit(1)).cast("double"), F.lit(exponent)))
+
+
 def fill_targets(sources: DataFrame, max_epochs: float) -> DataFrame:
     """Adds each source's target to ``sources`` (source, source_size, weight).
 

@@ -153,5 +153,5 @@ def normal_cdf(x: Column) -> Column:
 
 
 def clean_lower(c: Column | str) -> Column:
-    """Status-style normalisation: surrounding white space removed, lower case."""
-    return F.lower(F.trim(_col(c)))
+    """Status-style normalisation: surrounding white space (tabs and line breaks too) removed, lower case."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))

@@ -7,7 +7,7 @@ file validation, raw deals, attribute quality, point-in-time reports and the
 30+ overdue detail.
 
 All typing is done with column expressions on the parsed arrays; amounts are
-summed as decimals so totals do not depend on partitioning.
+summed as doubles, which hold any amount a file can state.
 """
 
 from __future__ import annotations
@@ -166,18 +166,13 @@ def latest_loan_snapshot(states: DataFrame, keys: tuple[str, ...] = ("Client_id"
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def _exact_sum(amount: Column) -> Column:
-    """Order-independent sum of double amounts, exact in decimal."""
-    return F.sum(amount.try_cast("decimal(38,10)")).cast("double")
-
-
 def risk_metrics(snapshot: DataFrame, keys: list[str], closed_status: int = 2,
                  dpd: int = 30) -> DataFrame:
     over = F.col("Days_Expired") > dpd
     agg = snapshot.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("Total_Loans"),
         F.count_if(F.col("Loan_Status") == closed_status).alias("_closed"),
-        _exact_sum(F.when(over, F.col("Expired_Amount"))).alias("_over"))
+        F.sum(F.when(over, F.col("Expired_Amount"))).alias("_over"))
     return agg.select(
         *keys, "Total_Loans",
         percent_half_even(F.col("_closed"), F.col("Total_Loans")).alias("Ratio_Closed"),
@@ -203,13 +198,13 @@ def portfolio_risk_summary(snapshot: DataFrame, closed_status: int = 2, dpd: int
     per_client = snapshot.groupBy("Client_id").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count_if(F.col("Loan_Status") == closed_status).alias("closed"),
-        F.sum(F.when(over, F.col("Expired_Amount")).try_cast("decimal(38,10)")).alias("over"),
+        F.sum(F.when(over, F.col("Expired_Amount"))).alias("over"),
         F.max(over & (F.col("Expired_Amount") > 0)).alias("exposed"))
     tot = per_client.agg(
         F.count(F.lit(1)).alias("clients"),
         F.sum("loans").cast("long").alias("loans"),
         F.sum("closed").cast("long").alias("closed_loans"),
-        F.sum("over").cast("double").alias("exposure_30"),
+        F.sum("over").alias("exposure_30"),
         F.count_if(F.col("exposed")).alias("clients_with_exposure"))
     return tot.select(
         F.col("clients").cast("long"),

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
-    clean_lower,
     exact_mean,
     interval_micros,
     safe_ratio,
@@ -304,7 +303,7 @@ def weekly_price_delivery_trend(orders: DataFrame, by: str = "platform") -> Data
         "order_id", "order_date", "amount", "delivery_cost", "status", by))
     return o.groupBy(week_start("order_date").alias("week_start"), by).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(clean_lower("status") == "completed").alias("completed_orders"),
+        F.count_if(F.lower(F.trim("status")) == "completed").alias("completed_orders"),
         exact_mean("amount").alias("avg_amount"),
         exact_mean("delivery_cost").alias("avg_delivery_cost"))
 

@@ -64,7 +64,7 @@ def xml_risk_report_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
 def risk_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report as one semicolon-separated file; return it read back."""
     path = job_dir(spark, "risk_report_csv_export", folder, "report_csv")
-    credit_jobs.write_report_csv(risk_report(spark, folder), path)
+    credit_jobs.write_report_csv(risk_report(spark, folder), path, single_file=True)
     return credit_jobs.read_report_csv(spark, path)
 
 

@@ -4,13 +4,16 @@ A delivery is a row ``(file_name, received_at, content)``.  Deliveries come
 either from a table of delivered files (:func:`latest_deliveries` reduces it
 to the current version of each name) or from a folder of files
 (:func:`read_xml_folder`).  :func:`parse_documents` turns each document into
-one row holding its deals as nested arrays, using Spark's built-in XML
-parser: the parse runs in the JVM, one document per row, in parallel across
-files, and never brings documents to the driver.
+one row holding its deals as nested arrays.  Deals may stand at any depth and
+a file that is not well-formed must be refused whole, neither of which Spark's
+XML reader with a fixed schema can do, so documents go through Python's XML
+parser in Arrow batches, each once and where it lies.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +30,7 @@ _DEAL = T.StructType(
     [T.StructField(f"_{a}", T.StringType()) for a in DEAL_ATTRIBUTES]
     + [T.StructField("dlref", T.ArrayType(T.StringType())),
        T.StructField("deallife", T.ArrayType(_STATE))])
-#: Documents hold deals directly under the root or inside ``comp`` sections.
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("comp", T.ArrayType(T.StructType([T.StructField("crdeal", T.ArrayType(_DEAL))]))),
-    T.StructField("crdeal", T.ArrayType(_DEAL)),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-#: Keep attribute text exactly as written (padding, empty strings).
-XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
-               "columnNameOfCorruptRecord": "_corrupt_record"}
+_DOCUMENT = T.StructType([T.StructField("malformed", T.BooleanType()), T.StructField("deals", T.ArrayType(_DEAL))])
 
 
 def xml_names(files: DataFrame) -> DataFrame:
@@ -63,35 +58,23 @@ def current_xml_files(files: DataFrame) -> DataFrame:
     return latest_deliveries(xml_names(files)).select("file_name", "received_at", "content")
 
 
-#: Charsets Spark decodes itself; a file declaring any other charset is
-#: decoded by Python's codecs in an Arrow-batched pandas UDF.
-JVM_CHARSETS = ("UTF-8", "UTF8", "US-ASCII", "ASCII", "ISO-8859-1", "LATIN1",
-                "UTF-16", "UTF-16BE", "UTF-16LE")
 _DECLARED = r"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
 
 
 def declared_charset(raw: Column) -> Column:
     """Charset of an XML file's bytes: UTF-16 after a UTF-16 byte-order mark,
-    else the prolog's ``encoding`` declaration, else UTF-8 (the XML default)."""
+    else the declaration's ``encoding``, however long the declaration is, else
+    UTF-8 (the XML default)."""
     bom = F.hex(F.substring(raw, 1, 2))
-    head = F.decode(F.substring(raw, 1, 256), "ISO-8859-1")
-    enc = F.upper(F.regexp_extract(head, _DECLARED, 1))
+    head = F.substring_index(F.decode(raw, "ISO-8859-1"), "?>", 1)
+    enc = F.upper(F.regexp_extract(F.concat(head, F.lit("?>")), _DECLARED, 1))
     return (F.when(bom.isin("FEFF", "FFFE"), F.lit("UTF-16"))
             .when(enc == "", F.lit("UTF-8")).otherwise(enc))
 
 
-def _jvm_text(raw: Column, charset: Column) -> Column:
-    text = F.decode(raw, "UTF-8")
-    for cs in ("US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE"):
-        text = F.when(charset == cs, F.decode(raw, cs)).otherwise(text)
-    text = F.when(charset.isin("ASCII"), F.decode(raw, "US-ASCII")).when(
-        charset == "LATIN1", F.decode(raw, "ISO-8859-1")).otherwise(text)
-    return F.regexp_replace(text, "^\ufeff", "")
-
-
-def _python_text(raw: pd.Series, charset: pd.Series) -> pd.Series:
-    """Decode file bytes with a charset only Python knows; NULL when the
-    charset is unknown, so the file is classified as malformed."""
+def _decoded(raw: pd.Series, charset: pd.Series) -> pd.Series:
+    """File bytes as text; NULL when the charset is unknown or the bytes do not
+    match it, so that one such file is refused and the others are read."""
     out = []
     for b, cs in zip(raw, charset):
         try:
@@ -106,22 +89,34 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     case-sensitive) as deliveries.  The file name, URL-decoded, is the
     client id; the modification time stands for the delivery time.
 
-    Files are read as bytes and decoded by their declared charset: in the
-    JVM for UTF-8 and the other charsets Spark knows, and by Python's codecs
-    only for files that declare another one (such as windows-1251)."""
+    Files are read as bytes and decoded by their declared charset; the content
+    of a file that cannot be decoded is NULL, which makes it malformed."""
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
            .option("recursiveFileLookup", "false").load(folder))
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    files = raw.select(name.alias("file_name"),
-                       F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-                       "content", declared_charset(F.col("content")).alias("_cs"))
-    in_jvm = F.col("_cs").isin(*JVM_CHARSETS)
-    # one scan: the pandas UDF receives bytes only for files Spark cannot
-    # decode (NULL for the rest), so Arrow carries almost nothing for them
-    in_python = F.pandas_udf(_python_text, "string")(
-        F.when(~in_jvm, F.col("content")), F.col("_cs"))
-    text = F.when(in_jvm, _jvm_text(F.col("content"), F.col("_cs"))).otherwise(in_python)
-    return files.select("file_name", "received_at", text.alias("content"))
+    text = F.pandas_udf(_decoded, "string")(F.col("content"), declared_charset(F.col("content")))
+    return raw.select(name.alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+                      text.alias("content"))
+
+
+def deals_of(content: str | None) -> list[dict] | None:
+    """The ``crdeal`` elements of a document at any depth, in document order,
+    with their direct children; None when it is not well-formed XML."""
+    try:
+        root = ElementTree.fromstring(content) if content is not None else None
+    except (ElementTree.ParseError, ValueError):
+        root = None
+    if root is None:
+        return None
+    return [{**{f"_{a}": deal.get(a) for a in DEAL_ATTRIBUTES},
+             "dlref": [child.text or "" for child in deal.findall("dlref")],
+             "deallife": [{f"_{a}": state.get(a) for a in STATE_ATTRIBUTES} for state in deal.findall("deallife")]}
+            for deal in root.iter("crdeal")]
+
+
+def _parsed(content: pd.Series) -> pd.DataFrame:
+    deals = [deals_of(text) for text in content]
+    return pd.DataFrame({"malformed": [d is None for d in deals], "deals": pd.Series(deals, dtype=object)})
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -135,16 +130,9 @@ def parse_documents(files: DataFrame) -> DataFrame:
     exactly once; as a plain projection, the optimizer would inline the
     parse into every pushed-down predicate and parse documents many times."""
     keep = [c for c in files.columns if c != "content"]
-    doc = F.from_xml(F.col("content"), DOCUMENT_SCHEMA, XML_OPTIONS)
+    doc = F.pandas_udf(_parsed, _DOCUMENT)(F.col("content"))
     parsed = files.select(*keep, F.explode(F.array(doc)).alias("_doc"))
-    comp_deals = F.flatten(F.transform(F.coalesce(F.col("_doc.comp"), F.array()),
-                                       lambda c: F.coalesce(c["crdeal"], F.array())))
-    root_deals = F.coalesce(F.col("_doc.crdeal"), F.array())
-    malformed = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
-    return parsed.select(
-        *keep,
-        malformed.alias("malformed"),
-        F.when(~malformed, F.concat(root_deals, comp_deals)).alias("deals"))
+    return parsed.select(*keep, F.col("_doc.malformed").alias("malformed"), F.col("_doc.deals").alias("deals"))
 
 
 def trimmed(c: Column) -> Column:

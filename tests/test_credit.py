@@ -107,7 +107,7 @@ def test_csv_export_round_trips_awkward_names(spark, workdir):
     rep = spark.createDataFrame(rows, "Client_id string, Total_Loans long, Ratio_Closed double, "
                                       "Sum_Expired_30_plus double")
     path = os.path.join(workdir, "csv")
-    J.write_report_csv(rep, path)
+    J.write_report_csv(rep, path, single_file=True)
     parts = [p for p in os.listdir(path) if p.endswith(".csv")]
     assert len(parts) == 1
     text = open(os.path.join(path, parts[0]), encoding="utf-8").read()
@@ -257,3 +257,50 @@ def test_declared_charset_reads_the_prolog(spark):
     df = spark.createDataFrame(rows, "raw binary")
     got = [r.cs for r in df.select(declared_charset(F.col("raw")).alias("cs")).collect()]
     assert got == ["WINDOWS-1251", "UTF-8", "UTF-8", "UTF-16", "UTF-8"]
+
+
+def _deliver(spark, *documents):
+    """Made-up deliveries, one client per document."""
+    rows = [(f"c{i}.xml", f"2024-01-0{i + 1} 00:00:00", d) for i, d in enumerate(documents)]
+    return spark.createDataFrame(rows, "file_name string, at string, content string").select(
+        "file_name", F.col("at").cast("timestamp_ntz").alias("received_at"), "content")
+
+
+def _deal(ref, amount="1", date="2024-01-31", inner=""):
+    return (f'<crdeal dlref="{ref}"><deallife dldateclc="{date}" dlflstat="1" dldayexp="40" dlamtexp="{amount}"/>'
+            f'{inner}</crdeal>')
+
+
+def test_deals_at_any_depth_in_document_order(spark):
+    doc = (f'<r><comp>{_deal("a")}</comp>{_deal("b", inner=_deal("c"))}<x><y>{_deal("d")}</y></x>'
+           f'<!-- {_deal("gone")} --></r>')
+    got = C.loan_states(_deliver(spark, doc)).orderBy("deal_pos").collect()
+    assert [(r.Loan_id, r.deal_pos, r.state_pos) for r in got] == [("a", 0, 0), ("b", 1, 0), ("c", 2, 0), ("d", 3, 0)]
+
+
+def test_documents_that_are_not_well_formed_are_refused_whole(spark):
+    files = _deliver(spark, f'<r>{_deal("a")}</r>junk', f'<r>{_deal("a")}</r><r/>', f'<r>{_deal("a")}', "", None,
+                     f'<r>{_deal("ok")}</r>\n')
+    assert [r.Loan_id for r in C.loan_states(files).collect()] == ["ok"]
+    assert C.rejected_documents(files).where("reason = 'malformed'").count() == 5
+
+
+def test_huge_overdue_amounts_are_summed(spark, workdir):
+    many = "".join(_deal(f"l{i}", "9e27") for i in range(20))
+    files = _deliver(spark, f"<r>{many}</r>", f'<r>{_deal("x", "1e30")}</r>')
+    report = C.client_risk_report(C.latest_loan_snapshot(C.loan_states(files)))
+    want = {"c0.xml": pytest.approx(1.8e29), "c1.xml": 1e30}
+    assert {r.Client_id: r.Sum_Expired_30_plus for r in report.collect()} == want
+    J.write_report_csv(report, f"{workdir}/csv")
+    assert {r.Client_id: r.Sum_Expired_30_plus for r in J.read_report_csv(spark, f"{workdir}/csv").collect()} == want
+
+
+def test_folder_with_an_undecodable_file(spark, workdir):
+    """The second file is deliberately corrupted: its bytes are no UTF-8."""
+    for name, data in (("good.xml", f'<r>{_deal("a")}</r>'.encode()), ("bad.xml", b"<r>\xff\xfe\xfa</r>"),
+                       ("long.xml", f'<?xml version="1.0" {" " * 600} encoding="windows-1251"?><r>{_deal("б")}</r>'.encode("cp1251"))):
+        with open(f"{workdir}/{name}", "wb") as f:
+            f.write(data)
+    files = read_xml_folder(spark, workdir)
+    assert {r.Loan_id for r in C.loan_states(files).collect()} == {"a", "б"}
+    assert [(r.file_name, r.reason) for r in C.rejected_documents(files).collect()] == [("bad.xml", "malformed")]

@@ -32,8 +32,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has data files. Batches without rows write none, and a
+    folder without any has no schema to read."""
     fs, p = _fs(spark, path)
-    return fs.exists(p)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def _history(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -152,28 +160,33 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
         _write_batch(new_first_arrivals(spark, batch, table, batch_id), table, batch_id, "event_date")
 
     run_stream(file_stream(spark, source, schema, max_files), handle, checkpoint)
+    if not _exists(spark, table):
+        return _event_rows(spark.createDataFrame([], schema)).drop("event_month")
     return spark.read.parquet(table).select(*schema.fieldNames(), "event_date", "is_late")
 
 
 def gateway_error_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
     """Hourly payment attempts, errors and error rate per gateway over the
-    event stream.  Each event counts once, at its first arrival; an event
-    whose first arrival is more than an hour after it happened goes to the
-    ``late`` output instead.  Hourly counts are additive, so each batch writes
+    event stream.  Each event counts once, at its first arrival; an event of
+    any type whose first arrival is more than an hour after it happened goes
+    to the ``late`` output instead.  Hourly counts are additive, so each batch writes
     only its own counts and the result sums them."""
     schema = spark.read.parquet(source).schema
     out = output.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.where(F.col("gateway").isNotNull() & F.col("event_type").isin("payment_start", "error"))
-        new = new_first_arrivals(spark, b, f"{out}/arrivals", batch_id, "event_month").select(
+        narrow = batch.select("event_id", "event_time", "ingested_at", "gateway", "event_type")
+        new = new_first_arrivals(spark, narrow, f"{out}/arrivals", batch_id, "event_month").select(
             "event_id", "event_month", "event_time", "ingested_at", "gateway", "event_type", "is_late")
         _write_batch(new, f"{out}/arrivals", batch_id, "event_month")
+        if not _exists(spark, f"{out}/arrivals"):
+            return
         # later outputs of the batch read its written arrivals: one anti join per batch
         mine = spark.read.parquet(f"{out}/arrivals").where(F.col("batch_id") == batch_id).drop("batch_id")
         _write_batch(mine.where(F.col("is_late")).drop("is_late"), f"{out}/late", batch_id)
-        hours = (mine.where(~F.col("is_late"))
+        hours = (mine.where(~F.col("is_late") & F.col("gateway").isNotNull()
+                            & F.col("event_type").isin("payment_start", "error"))
                  .groupBy("gateway", F.date_trunc("hour", "event_time").alias("window_start"))
                  .agg(F.count_if(F.col("event_type") == "payment_start").alias("attempts"),
                       F.count_if(F.col("event_type") == "error").alias("errors")))
@@ -203,8 +216,10 @@ def visits_conversion_stream(spark: SparkSession, source: str, output: str, chec
     out = output.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_first_arrivals(spark, batch, f"{out}/events", batch_id, "event_month")
+        new = new_first_arrivals(spark, batch.drop("properties"), f"{out}/events", batch_id, "event_month")
         _write_batch(new.drop("is_late"), f"{out}/events", batch_id, "event_month")
+        if not _exists(spark, f"{out}/events"):
+            return
         mine = spark.read.parquet(f"{out}/events").where(F.col("batch_id") == batch_id)
         days = mine.select("event_month", "event_date").distinct()
         months = _touched(mine, "event_month")
@@ -287,6 +302,8 @@ def credit_files_stream(spark: SparkSession, source: str, output: str, checkpoin
         parsed = credit.classify(credit.parse_documents(d)).persist()
         try:
             _write_batch(parsed.select("file_name", "received_at", "status"), f"{out}/deliveries", batch_id)
+            if not _exists(spark, f"{out}/deliveries"):
+                return
             log = spark.read.parquet(f"{out}/deliveries").where(F.col("batch_id") == batch_id)
             _write_batch(log.where(F.col("status") != "ok").select(
                 "file_name", "received_at", F.col("status").alias("reason")), f"{out}/rejected", batch_id)

@@ -84,7 +84,7 @@ def test_event_streams_match_batch(spark, events, workdir):
         F.count_if(F.col("event_type") == "error").alias("errors"))
     got = gw.select("gateway", "window_start", "attempts", "errors")
     assert _same(got, want)
-    n_late = first.where(late & F.col("event_type").isin("payment_start", "error")).count()
+    n_late = first_arrival_events(events).where(late).count()
     assert spark.read.parquet(os.path.join(workdir, "g", "late")).count() == n_late
 
 
@@ -118,11 +118,10 @@ def test_credit_stream_keeps_every_delivery(spark, sf001, workdir):
 def test_upsert_applies_deliveries_in_order(spark, sf001, workdir):
     files = read_table(spark, sf001, "credit_files")
     table = os.path.join(workdir, "latest")
-    for y in sorted(r[0] for r in files.select(F.year("received_at")).distinct().collect()):
-        J.upsert_latest_loans(spark, files.where(F.year("received_at") == y), table, buckets=8)
-    # applying everything again is harmless
-    J.upsert_latest_loans(spark, files, table, buckets=8)
-    got = spark.read.parquet(table).drop("bucket")
+    years = sorted(r[0] for r in files.select(F.year("received_at")).distinct().collect())
+    for y in years + years[:1]:  # applying an increment again is harmless
+        J.apply_deliveries(spark, files.where(F.year("received_at") == y), table, str(y))
+    got = J.current_loans(spark, table)
     d = xml_names(files).dropDuplicates(["file_name", "received_at"])
     ok = C.accepted_documents(d)
     newest = ok.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
@@ -130,3 +129,29 @@ def test_upsert_applies_deliveries_in_order(spark, sf001, workdir):
                                      keep=("received_at",))
     want = C.latest_loan_snapshot(states)
     assert _same(got.select(*want.columns), want)
+
+
+def test_upsert_removes_a_client_whose_newest_delivery_has_no_loans(spark, workdir):
+    """Made-up deliveries; the first increment holds only a damaged file."""
+    loan = '<r><crdeal dlref="a"><deallife dldateclc="2024-01-31"/></crdeal></r>'
+    steps = {"0": [("x.xml", 1, "<r>")], "1": [("x.xml", 2, loan), ("y.xml", 2, loan)], "2": [("x.xml", 3, "<r/>"), ("y.xml", 3, "<r>")]}
+    table, seen = os.path.join(workdir, "loans"), []
+    for name in ("0", "1", "2", "1", "0"):
+        rows = spark.createDataFrame(steps[name], "file_name string, day int, content string").select(
+            "file_name", F.make_date(F.lit(2024), F.lit(2), "day").cast("timestamp_ntz").alias("received_at"), "content")
+        J.apply_deliveries(spark, rows, table, name)
+        seen.append([r.Client_id for r in J.current_loans(spark, table).orderBy("Client_id").collect()])
+    assert seen == [[], ["x.xml", "y.xml"], ["y.xml"], ["y.xml"], ["y.xml"]]
+
+
+@pytest.mark.parametrize("stream,name,empty", [
+    (S.ingest_events, "shop_events", "false"), (S.gateway_error_stream, "shop_events", "false"),
+    (S.visits_conversion_stream, "shop_events", "false"), (S.weekly_aov_stream, "shop_orders", "false"),
+    (S.credit_files_stream, "credit_files", "not endswith(file_name, '.xml')")])
+def test_streams_go_on_after_a_first_batch_without_rows(spark, data_root, workdir, stream, name, empty):
+    rows = read_table(spark, os.path.join(data_root, "sf0.001"), name)
+    landing, out, cp = (os.path.join(workdir, x) for x in ("landing", "out", "cp"))
+    rows.where(empty).coalesce(1).write.parquet(landing)
+    assert stream(spark, landing, out, cp, max_files=1).count() == 0
+    rows.coalesce(1).write.mode("append").parquet(landing)
+    assert stream(spark, landing, out, cp, max_files=1).count() > 0

@@ -120,17 +120,18 @@ def _registered(users: DataFrame) -> DataFrame:
 
 def _active_days(users: DataFrame, events: DataFrame, max_day: int) -> DataFrame:
     """(user_id, cohort_month, day_n) for every elapsed day 0..max_day on which the user
-    had an event.  Events are the streamed side of an inner join, so a
-    very active user is split across tasks by adaptive skew handling; rows
-    are reduced to distinct (user, day) on the map side before shuffling."""
+    had an event.  The rows are dealt out anew by user and day after the join,
+    so adaptive execution may split a very active user's part of the join
+    over several tasks, and no task gets all of a user's events."""
+    # repeated user rows go with the final distinct; removing them here would keep Spark from splitting the join
     reg = users.where(F.col("registration_date").isNotNull()).select(
-        "user_id", "registration_date", "cohort_month")
+        "user_id", "registration_date", month_label("registration_date").alias("cohort_month"))
     ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
     j = ev.join(reg, "user_id")
     day = elapsed_days("event_time", "registration_date")
     return (j.select("user_id", "cohort_month", day.alias("day_n"))
             .where((F.col("day_n") >= 0) & (F.col("day_n") <= max_day))
-            .distinct())
+            .repartition("user_id", "day_n").distinct())
 
 
 def cohort_retention(users: DataFrame, events: DataFrame,
@@ -138,7 +139,7 @@ def cohort_retention(users: DataFrame, events: DataFrame,
     """Cohort size and the percentage of users active exactly N whole days
     after registering, for each N in ``days``, per registration month."""
     u = _registered(users)
-    active = _active_days(u, events, max(days)).where(F.col("day_n").isin(list(days)))
+    active = _active_days(users, events, max(days)).where(F.col("day_n").isin(list(days)))
     flags = active.groupBy("user_id").agg(
         *[F.max((F.col("day_n") == n).cast("int")).alias(f"_d{n}") for n in days])
     per_user = u.join(flags, "user_id", "left")
@@ -155,7 +156,7 @@ def cohort_retention_curve(users: DataFrame, events: DataFrame, max_day: int = 3
     """Retention of every registration cohort on each day 0..max_day."""
     u = _registered(users)
     sizes = u.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
-    active = (_active_days(u, events, max_day)
+    active = (_active_days(users, events, max_day)
               .groupBy("cohort_month", "day_n").agg(F.count(F.lit(1)).alias("active_users")))
     grid = sizes.select("cohort_month", "cohort_users",
                         F.explode(F.sequence(F.lit(0), F.lit(max_day))).alias("day_n"))
@@ -237,3 +238,21 @@ def orphan_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     needs no deduplication, and order rows are deduplicated first."""
     o = distinct_orders(orders).where(F.col("user_id").isNotNull())
     return o.join(users.select("user_id"), "user_id", "left_anti").select(*orders.columns)
+
+
+def repeat_purchase_rate(users: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per registration month: buyers, and the percentage of them whose second
+    order came at most ``days`` times 24 hours after the first.
+
+    Each user's two earliest orders come from two grouped minima, which are
+    combined before the shuffle, so a user with many orders is never gathered."""
+    o = distinct_orders(orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+                        .select("order_id", "user_id", "order_date"))
+    first = o.groupBy("user_id").agg(F.min(F.struct("order_date", "order_id")).alias("_f"))
+    second = (o.join(first, "user_id").where(F.struct("order_date", "order_id") > F.col("_f"))
+              .groupBy("user_id").agg(F.min("order_date").alias("_second")))
+    soon = F.col("_second") <= F.col("_f.order_date") + F.make_dt_interval(F.lit(days))
+    buyers = first.join(second, "user_id", "left").select("user_id", F.coalesce(soon, F.lit(False)).alias("_repeat"))
+    agg = _registered(users).join(buyers, "user_id", "left").groupBy("cohort_month").agg(
+        F.count("_repeat").alias("total_buyers"), F.count_if("_repeat").alias("repeat_buyers"))
+    return agg.select("*", percent_half_up(F.col("repeat_buyers"), F.col("total_buyers")).alias("repeat_rate"))

@@ -117,8 +117,9 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
     With ``fallbacks``, an absent id, date or status is read from the older
     layout: the first child ``dlref`` element, ``dlyear``/``dlmonth`` (last
     day of that month) and ``dlflstatref`` through ``status_labels``
-    ('closed' 2, 'open' 1 by default)."""
-    deals = _explode_deals(docs, ["file_name", *keep])
+    ('closed' 2, 'open' 1 by default). ``keep`` names further columns of the
+    deliveries, and may name ``currency``, the loan's currency in upper case."""
+    deals = _explode_deals(docs, ["file_name", *[c for c in keep if c != "currency"]])
     st = deals.select("*", F.posexplode("deal.deallife").alias("state_pos", "st"))
     d, s = F.col("deal"), F.col("st")
     loan = d["_dlref"]
@@ -133,7 +134,7 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
         status = F.when(s["_dlflstat"].isNull(), status_from_label(s["_dlflstatref"], status_labels)).otherwise(status)
     return st.select(
         F.col("file_name").alias("Client_id"),
-        *keep,
+        *[F.upper(F.nullif(trimmed(d["_dlcurrref"]), F.lit(""))).alias("currency") if c == "currency" else c for c in keep],
         F.coalesce(loan, F.lit("unknown")).alias("Loan_id"),
         date.alias("Report_Date"),
         status.alias("Loan_Status"),
@@ -185,6 +186,12 @@ def client_risk_report(snapshot: DataFrame, closed_status: int = 2, dpd: int = 3
     return risk_metrics(snapshot, ["Client_id"], closed_status, dpd)
 
 
+def client_risk_report_by_currency(files: DataFrame, closed_status: int = 2, dpd: int = 30) -> DataFrame:
+    """The client risk report split by loan currency; loans without one form a group of their own."""
+    states = states_from_documents(accepted_documents(current_xml_files(files)), keep=("currency",))
+    return risk_metrics(latest_loan_snapshot(states), ["Client_id", "currency"], closed_status, dpd)
+
+
 def overdue_loans(snapshot: DataFrame, dpd: int = 30) -> DataFrame:
     """Latest loan states more than ``dpd`` days past due, closed or not."""
     return snapshot.where(F.col("Days_Expired") > dpd).select(*STATE_COLUMNS[:6])

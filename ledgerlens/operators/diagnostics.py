@@ -42,6 +42,15 @@ def periods(split: str = SPLIT_DATE, days: int = PERIOD_DAYS) -> tuple[tuple[str
     return before, after
 
 
+def in_periods(events: DataFrame, split: str = SPLIT_DATE, days: int = PERIOD_DAYS) -> DataFrame:
+    """Events of the whole days around a split date. The bounds are on the bare
+    column, so the scan skips the rest of the history."""
+    (first, _), (_, last) = periods(split, days)
+    end = (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
+    return events.where((F.col("event_time") >= F.lit(first).cast("timestamp_ntz"))
+                        & (F.col("event_time") < F.lit(end).cast("timestamp_ntz")))
+
+
 def daily_visits(events: DataFrame) -> DataFrame:
     """One row per user and calendar day of ``event_time``: distinct events,
     platform and traffic source of the earliest event (smallest
@@ -175,9 +184,9 @@ def _step_times(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per user-day: the time of each funnel step, where step k is the
     earliest event of its type strictly after step k-1 (step 1: earliest).
 
-    Step 1 is a partial aggregate per user-day; each later step joins the
-    candidate events of its type with the previous step's time on the
-    (user, day) key and keeps the earliest later one."""
+    Step 1 is a partial aggregate per user-day; each later step joins the events
+    of its type to the steps so far on the (user, day) key and keeps the earliest
+    later one, so the events are read once per step."""
     # redelivered copies repeat type, time and platform, so they cannot move
     # a step time and need no deduplication here
     e = events.where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
@@ -190,11 +199,9 @@ def _step_times(events: DataFrame, steps: Sequence[str]) -> DataFrame:
           .select(*keys, F.col("_s.event_time").alias("t1"), F.col("_s.platform").alias("platform")))
     cur = s1
     for k, step in enumerate(steps[1:], start=2):
-        cand = e.where(F.col("event_type") == step).select(*keys, F.col("event_time").alias("_t"))
-        prev = cur.select(*keys, F.col(f"t{k - 1}").alias("_p")).where(F.col("_p").isNotNull())
-        nxt = (cand.join(prev, keys).where(F.col("_t") > F.col("_p"))
-               .groupBy(*keys).agg(F.min("_t").alias(f"t{k}")))
-        cur = cur.join(nxt, keys, "left")
+        later = e.where(F.col("event_type") == step).select(*keys, F.col("event_time").alias("_t"))
+        cur = (cur.join(later, keys, "left").groupBy(*cur.columns)
+               .agg(F.min(F.when(F.col("_t") > F.col(f"t{k - 1}"), F.col("_t"))).alias(f"t{k}")))
     return cur
 
 

@@ -19,6 +19,8 @@ divisor is 0 or missing:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -341,3 +343,42 @@ def variant_conflicts(exposures: DataFrame, experiments: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n_exposures"),
         F.min("exposed_at").alias("first_exposed_at"))
     return g.where(F.size("variants") > 1)
+
+
+def chi_square_p_value(x, freedom: int):
+    """Probability that a chi-square variable with ``freedom`` degrees of freedom is at
+    least ``x``, by its finite sum: over powers of x/2 for an even number, plus the
+    normal tail for an odd one."""
+    term, total = (F.lit(1.0), F.lit(0.0)) if freedom % 2 == 0 else (F.sqrt(x), F.lit(0.0))
+    for i in range(freedom // 2):
+        total = total + term
+        term = term * x / (2 * (i + 1) if freedom % 2 == 0 else 2 * i + 3)
+    if freedom % 2 == 0:
+        return F.exp(-x / 2) * total
+    return 2 * normal_cdf(-F.sqrt(x)) + F.exp(-x / 2) * total * math.sqrt(2 / math.pi)
+
+
+def sample_ratio_mismatch(units: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per planned experiment, a chi-square test of its users per variant against the
+    planned shares. Users in variants outside the plan are counted but not tested.
+
+    Users are counted per variant first; everything after works on a row per variant."""
+    plan = (plan.where("planned_pct > 0").dropDuplicates(["experiment_id", "variant"])
+            .select("experiment_id", "variant", "planned_pct"))
+    seen = units.groupBy("experiment_id", "variant").agg(F.count("*").alias("n"))
+    known = plan.select("experiment_id").distinct()
+    rows = (plan.join(seen, ["experiment_id", "variant"], "full")
+            .join(known, "experiment_id", "left_semi").withColumn("n", F.coalesce("n", F.lit(0))))
+    planned = F.col("planned_pct").isNotNull()
+    sums = rows.groupBy("experiment_id").agg(
+        F.count_if(planned).alias("variants"), F.sum(F.when(planned, F.col("n")).otherwise(0)).alias("users"),
+        F.sum(F.when(planned, F.lit(0)).otherwise(F.col("n"))).alias("unplanned_users"), F.sum("planned_pct").alias("_pct"))
+    expected = F.col("users") * F.col("planned_pct") / F.col("_pct")
+    tested = (rows.where(planned).join(sums.where("users > 0 and variants > 1"), "experiment_id")
+              .groupBy("experiment_id").agg(F.sum((F.col("n") - expected) * (F.col("n") - expected) / expected).alias("chi_square")))
+    p_value = F.lit(None).cast("double")
+    for (variants,) in sums.select("variants").distinct().collect():  # from the small plan
+        if variants > 1:
+            p_value = F.when(F.col("variants") == variants, chi_square_p_value(F.col("chi_square"), variants - 1)).otherwise(p_value)
+    return (sums.join(tested, "experiment_id", "left")
+            .select("experiment_id", "variants", "users", "unplanned_users", "chi_square", p_value.alias("p_value")))

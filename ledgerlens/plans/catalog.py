@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "cohort_retention": reports.cohort_retention_report,
     "cohort_retention_curve": reports.cohort_retention_curve_report,
     "cohort_retention_approx": reports.cohort_retention_approx_report,
+    "repeat_purchase_rate": reports.repeat_purchase_rate_report,
     "weekly_aov_growth": reports.weekly_aov_growth_report,
     "user_order_summary": reports.user_order_summary_report,
     "orphan_orders": reports.orphan_orders_report,
@@ -36,6 +37,7 @@ JOBS: dict[str, Job] = {
     "credit_xml_loan_states_fallbacks": credit_reports.xml_loan_states_fallbacks,
     "latest_loan_snapshot": credit_reports.latest_loans,
     "client_risk_report": credit_reports.risk_report,
+    "client_risk_report_by_currency": credit_reports.risk_report_by_currency,
     "credit_xml_risk_report": credit_reports.xml_risk_report,
     "credit_xml_risk_report_fallbacks": credit_reports.xml_risk_report_fallbacks,
     "risk_report_csv_export": credit_reports.risk_report_csv,
@@ -71,6 +73,7 @@ JOBS: dict[str, Job] = {
     "ab_significance": experiment_reports.significance,
     "ab_power": experiment_reports.power,
     "ab_duration": experiment_reports.duration,
+    "ab_sample_ratio_mismatch": experiment_reports.sample_ratio_mismatch,
     "ab_segments": experiment_reports.segments_platform,
     "ab_segments_user_type": experiment_reports.segments_user_type,
     "ab_guardrails": experiment_reports.guardrails,

@@ -52,6 +52,10 @@ def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return credit.client_risk_report(_snapshot(spark, folder))
 
 
+def risk_report_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    return credit.client_risk_report_by_currency(_files(spark, folder))
+
+
 def xml_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return credit_jobs.run_credit_table_job(spark, folder, job_dir(spark, "credit_xml_risk_report", folder))
 

@@ -17,6 +17,10 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
     return D.daily_visits(_events(spark, folder))
 
 
+def _visits_around_split(spark: SparkSession, folder: str) -> DataFrame:
+    return D.daily_visits(D.in_periods(_events(spark, folder)))
+
+
 def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the visit table; return it read back."""
     path = job_dir(spark, "daily_visits", folder)
@@ -29,11 +33,11 @@ def click_through_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_change(spark: SparkSession, folder: str) -> DataFrame:
-    return D.conversion_change(_visits(spark, folder))
+    return D.conversion_change(_visits_around_split(spark, folder))
 
 
 def traffic_mix_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return D.traffic_mix_effect(_visits(spark, folder))
+    return D.traffic_mix_effect(_visits_around_split(spark, folder))
 
 
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +53,7 @@ def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_step_change(spark: SparkSession, folder: str) -> DataFrame:
-    return D.funnel_step_change(_events(spark, folder))
+    return D.funnel_step_change(D.in_periods(_events(spark, folder)))
 
 
 def promotion_end_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +74,7 @@ def conversion_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_drop_investigation(spark: SparkSession, folder: str) -> DataFrame:
-    return D.conversion_drop_investigation(_visits(spark, folder))
+    return D.conversion_drop_investigation(_visits_around_split(spark, folder))
 
 
 def weekly_price_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,3 +76,7 @@ def button_ctr(spark: SparkSession, folder: str) -> DataFrame:
 def variant_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return X.variant_conflicts(read_table(spark, folder, "ab_exposures"),
                                read_table(spark, folder, "experiments"))
+
+
+def sample_ratio_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return X.sample_ratio_mismatch(_units(spark, folder), read_table(spark, folder, "experiment_plan"))

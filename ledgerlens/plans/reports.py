@@ -63,3 +63,8 @@ def user_order_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_orders_report(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.orphan_orders(read_table(spark, folder, "shop_orders"),
                                   read_table(spark, folder, "shop_users"))
+
+
+def repeat_purchase_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.repeat_purchase_rate(read_table(spark, folder, "shop_users"),
+                                         read_table(spark, folder, "shop_orders"))

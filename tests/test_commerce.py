@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import commerce as C
+from ledgerlens.sources.tables import read_table
 
 USERS = "user_id long, country string, registration_date timestamp_ntz"
 ORDERS = "order_id long, user_id long, order_date timestamp_ntz, amount decimal(18,2), status string"
@@ -133,3 +134,34 @@ def test_approximate_counts_stay_close(sf001, spark):
             tol = 0.5 if e[col] < 5 else 0.1 * e[col]
             assert abs(a[col] - e[col]) <= tol + 1e-9
             assert 0 <= a[col] <= 100
+
+
+def test_repeat_purchase_rate_by_hand(spark):
+    """Made-up users and orders: b's second order comes one second too late, c's both at once."""
+    at = dt.datetime.fromisoformat
+    users = spark.createDataFrame([("a", at("2024-01-05")), ("b", at("2024-01-06")), ("c", at("2024-01-07")), ("d", at("2024-02-01")),
+                                   ("e", None), ("a", at("2024-01-05"))], "user_id string, registration_date timestamp_ntz")
+    orders = spark.createDataFrame([
+        (1, "a", at("2024-03-01 10:00:00")), (2, "a", at("2024-03-31 10:00:00")), (1, "a", at("2024-03-01 10:00:00")),
+        (3, "b", at("2024-03-01 10:00:00")), (4, "b", at("2024-03-31 10:00:01")), (5, "c", at("2024-03-01")), (6, "c", at("2024-03-01")),
+        (7, None, at("2024-03-01")), (8, "zz", at("2024-03-01")), (9, "e", None)], "order_id long, user_id string, order_date timestamp_ntz")
+    got = {r.cohort_month: tuple(r)[1:] for r in C.repeat_purchase_rate(users, orders).collect()}
+    assert got == {"2024-01": (3, 2, 66.67), "2024-02": (0, 0, None), None: (0, 0, None)}
+
+
+def test_hot_user_is_split_in_retention(spark, sf001):
+    """With small thresholds and no broadcast, the busiest user's join partition is split.
+    Only rows of several tasks can be split, hence the repartitioning of the small table."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = C.cohort_retention(read_table(spark, sf001, "shop_users"), read_table(spark, sf001, "shop_events").repartition(8))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -304,3 +304,11 @@ def test_folder_with_an_undecodable_file(spark, workdir):
     files = read_xml_folder(spark, workdir)
     assert {r.Loan_id for r in C.loan_states(files).collect()} == {"a", "б"}
     assert [(r.file_name, r.reason) for r in C.rejected_documents(files).collect()] == [("bad.xml", "malformed")]
+
+
+def test_risk_report_by_currency(spark):
+    """Made-up loans; the attribute's case and padding do not matter."""
+    loans = [("a", 'dlcurrref="usd"'), ("b", 'dlcurrref=" USD "'), ("c", 'dlcurrref=" "'), ("d", "")]
+    doc = "".join(["<r>", *[_deal(ref, "10").replace("dlref=", f"{currency} dlref=") for ref, currency in loans], "</r>"])
+    got = {r.currency: tuple(r)[2:] for r in C.client_risk_report_by_currency(_deliver(spark, doc)).collect()}
+    assert got == {"USD": (2, 0.0, 20.0), None: (2, 0.0, 20.0)}

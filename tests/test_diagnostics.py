@@ -82,3 +82,26 @@ def test_root_cause_ranks_harmful_moves_first(spark, sf001):
     impacts = [r.impact for r in rows if r.impact is not None]
     assert impacts == sorted(impacts, reverse=True)
     assert {r.check for r in rows} >= {"conversion", "payment_errors", "funnel", "pricing", "traffic_mix"}
+
+
+def test_root_cause_finds_the_source_that_fell(spark):
+    """Made-up traffic: paid visits stop converting after the split; a tiny source loses its only buyer."""
+    from ledgerlens.operators.root_cause import root_cause_report
+    events, n = [], 0
+    for day, after in (("2025-03-01", False), ("2025-03-20", True)):
+        for user in range(220):
+            source = "tiny" if user >= 218 else "paid" if user % 2 else "organic"
+            steps = ["home_view", "add_to_cart", "payment_start"]
+            if user % 3 == 0 and not (after and source != "organic") or user == 218 and not after:
+                steps.append("purchase")
+            for k, step in enumerate(steps):
+                n += 1
+                t = dt.datetime.fromisoformat(f"{day} 10:00:00") + dt.timedelta(minutes=k)
+                events.append((n, user, t, t, step, "web", source, "gw" if k > 1 else None))
+    events = spark.createDataFrame(events, "event_id long, user_id long, event_time timestamp_ntz, ingested_at timestamp_ntz, "
+                                           "event_type string, platform string, traffic_source string, gateway string")
+    orders = spark.createDataFrame([], "order_id long, order_date timestamp_ntz, amount decimal(18,2), delivery_cost decimal(10,2), "
+                                       "platform string, promo_code string")
+    rows = root_cause_report(events, orders, spark.createDataFrame([("P",)], "promo_code string")).orderBy("rank_no").collect()
+    causes = [r.segment for r in rows if r.dimension == "traffic_source"]
+    assert causes[0] == "paid" and causes.index("tiny") > 0

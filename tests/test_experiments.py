@@ -159,3 +159,19 @@ def test_tests_match_direct_computation(spark, request, which, by):
         r = got[k]
         assert (r.n0, r.c0, r.n1, r.c1) == (n0, c0, n1, c1)
         assert _close(r.z, z, 1e-9) and _close(r.p_value, pv, 1e-7)
+
+
+def test_sample_ratio_mismatch_by_hand(spark):
+    """Made-up unit counts, with p-values from published chi-square tables."""
+    units = spark.createDataFrame([("x", v) for v, n in (("a", 5100), ("b", 4900), ("other", 7)) for _ in range(n)]
+                                  + [("y", v) for v, n in (("a", 60), ("b", 40), ("c", 50)) for _ in range(n)] + [("none", "a")],
+                                  "experiment_id string, variant string")
+    plan = spark.createDataFrame([("x", "a", 50.0), ("x", "b", 50.0), ("x", "b", 50.0), ("x", "zero", 0.0), ("y", "a", 1.0), ("y", "b", 1.0),
+                                  ("y", "c", 1.0), ("empty", "a", 1.0), ("empty", "b", 1.0)], "experiment_id string, variant string, planned_pct double")
+    got = {r.experiment_id: tuple(r)[1:] for r in X.sample_ratio_mismatch(units, plan).collect()}
+    assert got["x"] == (2, 10000, 7, 4.0, pytest.approx(0.0455003, abs=1e-7))
+    assert got["y"] == (3, 150, 0, pytest.approx(4.0), pytest.approx(0.1353353, abs=1e-7))
+    assert got["empty"] == (2, 0, 0, None, None) and set(got) == {"x", "y", "empty"}
+    for freedom, x in ((3, 7.8147279), (4, 9.4877290), (5, 11.0704977), (6, 12.5915872)):
+        (r,) = spark.range(1).select(X.chi_square_p_value(F.lit(x), freedom)).collect()
+        assert r[0] == pytest.approx(0.05, abs=1e-7)

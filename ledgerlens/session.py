@@ -42,10 +42,7 @@ def input_key(path: str) -> str:
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under :func:`shared_dir` for one job's outputs."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return "/".join([base, "ledgerlens", STORE_LAYOUT, *parts])
+    return "/".join([shared_dir(spark), "ledgerlens", STORE_LAYOUT, *parts])
 
 
 def job_dir(spark: SparkSession, job: str, input_folder: str, *parts: str) -> str:

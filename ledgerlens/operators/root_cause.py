@@ -45,6 +45,7 @@ def _period(c, before, after):
 
 def root_cause_report(events: DataFrame, orders: DataFrame, promotions: DataFrame, split: str = D.SPLIT_DATE,
                       days: int = D.PERIOD_DAYS) -> DataFrame:
+    """Ranked explanations; ``flagged`` marks those with an impact of at least 0.05."""
     before, after = D.periods(split, days)
     events = D.in_periods(events, split, days)
     visits = D.daily_visits(events)

@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import commerce as C
 from ledgerlens.sources.tables import read_table

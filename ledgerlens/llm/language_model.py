@@ -29,18 +29,19 @@ from ledgerlens.llm.tables import stored
 from ledgerlens.llm.text_hashing import LOWER, Block, text_blocks, word_bounds, word_hashes
 
 FREQUENT_WORDS = 1 << 17  # most word counts that are broadcast
-CONTEXT, STRIDE = 32, 24  # a window's inputs, and how many new ones each further window scores
+CONTEXT, STRIDE = 32, 26  # a window's inputs, and how many new ones each further window scores
 WIDTH = 16
 SINGLE = 112  # frequent subwords, of each kind, with a class of their own
 SHARED = 16  # classes, of each kind, that the other subwords share by frequency
-CLASSES = 2 * (SINGLE + SHARED)
+HALF = SINGLE + SHARED  # classes from here on begin a word
+CLASSES = 2 * HALF
 START = CLASSES  # input before a text's first subword
-ROUNDS, BATCH, RATE = 6, 32, 0.01
+ROUNDS, BATCH, RATE = 3, 32, 0.02
 _BLOCK_BYTES = 1 << 20
 #: The split pattern that belongs to the vocabulary's merge ranks.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,), "side": (WIDTH,), "odds": (1,)}
 _SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
 _HIDDEN = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
 
@@ -109,7 +110,9 @@ def parts(flat: np.ndarray) -> dict[str, np.ndarray]:
 
 def first_weights(subwords: Subwords) -> np.ndarray:
     flat = (np.random.default_rng(8).standard_normal(_SIZE) * 0.1).astype(np.float32)
-    parts(flat)["bias"][:] = np.log(subwords.class_count + 1e-3) - np.log(subwords.class_count.sum() + 1)
+    p, count = parts(flat), subwords.class_count
+    p["bias"][:] = np.log(count + 1e-3) - np.log(count.sum() + 1)
+    p["odds"][:] = np.log((count[HALF:].sum() + 1) / (count[:HALF].sum() + 1))
     return flat
 
 
@@ -127,23 +130,35 @@ def attend(p: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean cross-entropy (nats) of the targets and its gradient; targets under 0 are padding."""
+    """Mean cross-entropy (nats) of the targets and its gradient; targets under 0 are padding.
+
+    A target's probability is that of its side, a word's beginning or not, times that
+    of its class on this side."""
     x, q, k, v, a, h = attend(p, inputs)
-    z = h.reshape(-1, WIDTH) @ p["out"] + p["bias"]
+    goal = targets.reshape(-1)
+    real = np.flatnonzero(goal >= 0)
+    begins = goal >= HALF
+    state = h.reshape(-1, WIDTH)
+    z = state @ p["out"] + p["bias"]
+    z[~begins, HALF:] = -1e9
+    z[begins, :HALF] = -1e9
     z = np.exp(z - z.max(axis=1, keepdims=True))
     z /= z.sum(axis=1, keepdims=True)
-    flat = np.zeros(_SIZE, np.float32)
+    side = 1 / (1 + np.exp(-np.clip(state @ p["side"] + p["odds"], -50, 50)))
+    flat = np.zeros(_SIZE, x.dtype)
     g = parts(flat)
-    goal = targets.reshape(-1)
-    real = np.flatnonzero(goal >= 0)
-    loss = -float(np.log(np.maximum(z[real, goal[real]], 1e-12)).mean())
+    loss = -float(np.log(np.maximum(z[real, goal[real]] * np.where(begins, side, 1 - side)[real], 1e-12)).mean())
+    dside = np.zeros_like(side)
+    dside[real] = (side - begins)[real] / len(real)
+    g["side"][:] = state.T @ dside
+    g["odds"][:] = dside.sum()
     dz = np.zeros_like(z)
     dz[real] = z[real]
     dz[real, goal[real]] -= 1
     dz /= len(real)
-    g["out"][:] = h.reshape(-1, WIDTH).T @ dz
+    g["out"][:] = state.T @ dz
     g["bias"][:] = dz.sum(axis=0)
-    dh = (dz @ p["out"].T).reshape(h.shape)
+    dh = (dz @ p["out"].T + dside[:, None] * p["side"]).reshape(h.shape)
     da = dh @ v.transpose(0, 2, 1)
     dv = a.transpose(0, 2, 1) @ dh
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
@@ -182,25 +197,31 @@ def follow(p: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray) ->
     out_first = first[:-1] + np.arange(len(lengths))
     known, word = np.zeros(len(classes)), np.zeros(len(classes) + len(lengths))
     out_layer = np.vstack([p["out"], p["bias"]])
-    sides = np.ones((CLASSES, 2), np.float32)
-    sides[:SINGLE + SHARED, 1] = 0  # all classes; those that begin a word
+    halves = [np.ascontiguousarray(out_layer[:, :HALF]), np.ascontiguousarray(out_layer[:, HALF:])]
+    side = np.append(p["side"], p["odds"])
     padded = np.append(classes, START)
-    for at in range(0, len(text), 512):
-        t, b = text[at:at + 512, None], begin[at:at + 512, None]
+    for at in range(0, len(text), 128):
+        t, b = text[at:at + 128, None], begin[at:at + 128, None]
         place = b + np.arange(CONTEXT)
         inside = place < lengths[t]
         inputs = np.where(inside & (place > 0), padded[np.where(inside, first[t] + place - 1, -1)], START)
         state = np.ones((len(t), CONTEXT, WIDTH + 1), np.float32)
         state[:, :, :WIDTH] = attend(p, inputs)[-1]
         use = inside & ((np.arange(CONTEXT) >= CONTEXT - STRIDE) | (b == 0))
-        z = state[use] @ out_layer
+        state = state[use]
         target, out = (first[t] + place)[use], (out_first[t] + place)[use]
+        odds = np.clip(state @ side, -50, 50)
+        word[out] = -np.log1p(np.exp(-odds)) / np.log(10)
         real = np.flatnonzero((place < lengths[t] - 1)[use])
-        chosen = z[real, classes[target[real]]]
-        np.exp(z, out=z)
-        total, begins = np.log10(np.maximum(z @ sides, 1e-30)).T
-        word[out] = begins - total
-        known[target[real]] = chosen / np.log(10) - total[real]
+        goal = classes[target[real]]
+        for kind, layer in enumerate(halves):
+            mine = (goal >= HALF) == bool(kind)
+            rows, column = real[mine], goal[mine] - kind * HALF
+            z = state[rows] @ layer
+            chosen = z[np.arange(len(rows)), column]
+            np.exp(z, out=z)
+            log = chosen - np.log(z.sum(axis=1)) - np.log1p(np.exp(odds[rows] * (1 - 2 * kind)))
+            known[target[rows]] = log / np.log(10)
     return known, word
 
 

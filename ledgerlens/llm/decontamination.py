@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, word for word or paraphrased.
 
-Passages of the corpus form a TF-IDF matrix; a distributed randomised SVD finds its
-dominant latent space. Every stretch of a document as long as a benchmark item is
-compared with the item by cosine in that space. Candidates are then checked on
-their words: by longest common subsequence with the item, and with its answer."""
+A stretch that holds a given share of an item's words leaves out only so many of them,
+so it has a known number at least of any choice of the item's words. Every item is
+looked for by the choice that chance meets least, mostly its rarest words. This passes
+over no occurrence. The stretches left are checked by longest common subsequence with
+the item, and with its answer."""
 
 from __future__ import annotations
 
@@ -17,81 +18,50 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_hashing import text_blocks, word_hashes
 
-TERMS = 1 << 13  # hashed vocabulary of the latent space
-LATENT = 64
-SHARED_AXES = 8  # leading axes that only tell languages and layouts apart
-PASSAGE_WORDS = 32  # passages of the SVD
-STEP = 4  # words between compared stretches
-STRETCHES = np.array([1, 2, 3, 4, 5, 6, 8, 10, 12, 14, 16, 20, 24, 32, 48, 64])  # their lengths in steps
-MIN_COSINE = 0.85
+STEP = 4  # words between the places where an item's words are counted
+SHORT = 1 << 16  # short word hashes; the next number stands for no word
+PIECE_WORDS = 1 << 16  # places handled at once
 _BLOCK_BYTES = 1 << 18
 MAX_ITEMS = 2000  # benchmark items compared in one pass over the documents
 ANSWER_WORDS = 8
 
 
+class Rule(NamedTuple):
+    """Shares of an item's words, and of its answer's, that make an occurrence."""
+    copied: float
+    paraphrased: float
+    answered: float
+
+
 class Item(NamedTuple):
     id: int
-    words: np.ndarray
+    length: int
     positions: dict[int, int]  # word -> bits of the places where the item has it
     answer: dict[int, int]
 
 
 class Index(NamedTuple):
-    items: list[Item]
-    weights: np.ndarray  # terms x latent axes
-    by_steps: dict[int, tuple[np.ndarray, np.ndarray]]  # steps long -> items, unit vectors
-    has: np.ndarray  # items x short word hashes
-
-
-def _terms(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(51)).astype(np.int64)
-
-
-def _gram_rows(start: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per task and term: its row of C'C times ``start``, where C counts terms per
-    passage, and the number of passages with it. Passages are cut from texts laid end to end."""
-    start = np.vstack([start, np.zeros((1, LATENT), np.float32)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((LATENT + 1, TERMS + 1))
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                words, _ = word_hashes(block)
-                terms = np.full(-(-len(words) // PASSAGE_WORDS) * PASSAGE_WORDS, TERMS)
-                terms[:len(words)] = _terms(words)
-                rows = terms.reshape(-1, PASSAGE_WORDS)
-                sums = sum(start[rows[:, i]] for i in range(PASSAGE_WORDS)).T.astype(np.float64)
-                for column, passages in zip(total, sums):
-                    column += np.bincount(terms, np.repeat(passages, PASSAGE_WORDS), TERMS + 1)
-                rows = np.sort(rows.astype(np.uint16), axis=1)
-                total[LATENT] += np.bincount(rows[:, 0], minlength=TERMS + 1)
-                total[LATENT] += np.bincount(rows[:, 1:][rows[:, 1:] != rows[:, :-1]], minlength=TERMS + 1)
-        used = np.flatnonzero(total[LATENT, :TERMS])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c[used]) for c in total]], ["term", *_columns()])
-    return run
+    items: list[Item]  # by length
+    has: np.ndarray  # short word hashes x items: whether the word is among the item's chosen ones
+    least: np.ndarray  # chosen words in a stretch with the item
+    groups: list[tuple[int, int, int]]  # steps of a stretch, first item, end of the items
 
 
-def _columns() -> list[str]:
-    return [f"v{i}" for i in range(LATENT + 1)]
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SHORT, np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
+            total += np.bincount(_short(word_hashes(block)[0]), minlength=SHORT)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "n"])
 
 
-def latent_space(documents: DataFrame) -> np.ndarray:
-    """Term weights that map word counts to the corpus's latent space.
-
-    One pass over ``documents`` (text) multiplies a random start by the passages'
-    Gram matrix; tasks send one row per term, and the sums have a fixed size. The
-    inverse document frequency is folded into both sides of that product. Every
-    term gets its direction along the singular axes, scaled by that frequency."""
-    start = np.random.default_rng(6).standard_normal((TERMS, LATENT)).astype(np.float32)
-    schema = "term long, " + ", ".join(f"{c} double" for c in _columns())
-    rows = (documents.select("text").mapInArrow(_gram_rows(start), schema)
-            .groupBy("term").agg(*[F.sum(c).alias(c) for c in _columns()]).toArrow())
-    sums = np.zeros((TERMS, LATENT + 1))
-    sums[rows["term"].to_numpy()] = np.stack([rows[c].to_numpy() for c in _columns()], axis=1)
-    seen = sums[:, LATENT:]
-    idf = np.log((1 + seen.max()) / (1 + seen)) + 0.1
-    axes, _, _ = np.linalg.svd(idf * sums[:, :LATENT], full_matrices=False)
-    return np.vstack([idf * _unit(axes[:, SHARED_AXES:]), np.zeros((1, LATENT - SHARED_AXES))]).astype(np.float32)
+def word_shares(documents: DataFrame) -> np.ndarray:
+    """The share of every short word hash among the words of ``documents`` (text)."""
+    rows = documents.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.ones(SHORT)
+    counts[rows["word"].to_numpy()] += rows["n"].to_numpy()
+    return counts / counts.sum()
 
 
 def _bits(words: np.ndarray) -> dict[int, int]:
@@ -112,87 +82,111 @@ def common_subsequence(positions: dict[int, int], length: int, words: list[int])
     return length - row.bit_count()
 
 
-def build_index(weights: np.ndarray, ids: list[int], texts: pa.Array) -> Index:
-    """The benchmark's items with their latent vectors, grouped by length; blank items are left out."""
-    items = []
+def stretch_words(length: int) -> int:
+    """Longest stretch in which an item of ``length`` words is looked for; leaves room for added words."""
+    return length + length // 2 + STEP
+
+
+def chosen_words(shares: np.ndarray, words: np.ndarray, share: float) -> tuple[np.ndarray, int]:
+    """(short hashes, how many of them a stretch with ``share`` of the item's words has at least)."""
+    n = len(words)
+    lost = n - max(1, int(np.ceil(share * n - 1e-9)))
+    short = _short(words)
+    short = short[np.argsort(shares[short], kind="stable")]
+    by_chance = stretch_words(n) * np.cumsum(shares[short])[lost:]
+    least = np.arange(1, n - lost + 1)
+    unlikely = np.where(least > by_chance, least * np.log(least / by_chance) - least + by_chance, 0)
+    best = int(unlikely.argmax())
+    return short[:lost + best + 1], best + 1
+
+
+def build_index(shares: np.ndarray, ids: list[int], texts: pa.Array, rule: Rule) -> Index:
+    """The benchmark's items in order of length; blank items are left out."""
+    found = []
     for block in text_blocks(texts):
         words, first = word_hashes(block)
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
             if b > a:
-                items.append(Item(ids[block.first + i], words[a:b], _bits(words[a:b]), _bits(words[a:b][-ANSWER_WORDS:])))
-    by_steps: dict[int, list[int]] = {}
-    for i, item in enumerate(items):
-        by_steps.setdefault(int(STRETCHES[np.abs(STRETCHES * STEP - len(item.words)).argmin()]), []).append(i)
-    vectors = [_unit(weights[_terms(item.words)].sum(axis=0)) for item in items]
-    has = np.zeros((len(items), 1 << 16), bool)
-    for i, item in enumerate(items):
-        has[i, _short(item.words)] = True
-    return Index(items, weights, {n: (np.array(m), np.stack([vectors[i] for i in m])) for n, m in by_steps.items()}, has)
+                item = Item(ids[block.first + i], int(b - a), _bits(words[a:b]), _bits(words[a:b][-ANSWER_WORDS:]))
+                found.append((item, *chosen_words(shares, words[a:b], min(rule.copied, rule.paraphrased))))
+    found.sort(key=lambda f: f[0].length)
+    has = np.zeros((SHORT + 1, len(found)), np.uint8)
+    for i, (_, chosen, _) in enumerate(found):
+        has[chosen, i] = 1
+    steps = np.array([-(-(stretch_words(f[0].length) + STEP - 1) // STEP) for f in found], np.int64)
+    sizes, begins = np.unique(steps, return_index=True)
+    groups = list(zip(sizes.tolist(), begins.tolist(), [*begins[1:].tolist(), len(found)]))
+    return Index([f[0] for f in found], has, np.array([f[2] for f in found], np.int64), groups)
 
 
 def _short(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(48)).astype(np.int64)
 
 
-def _unit(x: np.ndarray) -> np.ndarray:
-    length = np.sqrt((x * x).sum(axis=-1, keepdims=True))
-    return (x / np.where(length > 0, length, 1)).astype(np.float32)
-
-
 def _sums_of(sums: dict[int, np.ndarray], length: int) -> np.ndarray:
     """Sums over ``length`` neighbouring steps, made of the sums over fewer."""
     if length not in sums:
         half = length // 2
         a, b = _sums_of(sums, length - half), _sums_of(sums, half)
-        sums[length] = a[:len(b) - length + half] + b[length - half:]
+        count = b.shape[1] - length + half
+        sums[length] = a[:, :count] + b[:, length - half:]
     return sums[length]
 
 
-def find_items(index: Index, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
-    """(text, item) -> best (share of the item, share of its answer) among the candidates."""
-    steps = len(words) // STEP + 1
-    terms = np.full(steps * STEP, len(index.weights) - 1)  # the last row is zero
-    terms[:len(words)] = _terms(words)
-    sums = {1: sum(index.weights[terms[i::STEP]] for i in range(STEP))}
-
-    short = _short(words)
-    best: dict[tuple[int, int], tuple[float, float]] = {}
-    for length, (members, vectors) in index.by_steps.items():
-        reach = min(length, steps)
-        stretches = _sums_of(sums, reach)
-        least = MIN_COSINE * np.sqrt(np.einsum("ij,ij->i", stretches, stretches))
-        at, which = np.nonzero(stretches @ vectors.T >= np.maximum(least, 1e-6)[:, None])
-        # An item's words in a stretch bound the common subsequence, give or take the stretch's ends.
-        at, which = at * STEP, members[which]
-        known = np.zeros(len(at), np.int64)
-        for j in range(-STEP, (reach + 1) * STEP):
-            known += index.has[which, short[np.clip(at + j, 0, len(words) - 1)]]
-        lengths = np.array([len(item.words) for item in index.items])
-        enough = known >= 0.5 * np.minimum(lengths[which], reach * STEP)
-        for begin, i in zip(at[enough].tolist(), which[enough].tolist()):
-            item, n = index.items[i], len(index.items[i].words)
-            middle = min(begin + reach * STEP // 2, len(words) - 1)
-            text = int(np.searchsorted(first, middle, side="right")) - 1
-            room = max(n - reach * STEP, 0) + STEP + n // 4
-            stretch = words[max(first[text], begin - room):min(first[text + 1], begin + reach * STEP + room)].tolist()
-            share = common_subsequence(item.positions, n, stretch) / n
-            if share > best.get((text, i), (0, 0))[0]:
-                answer = min(n, ANSWER_WORDS)
-                best[text, i] = share, common_subsequence(item.answer, answer, stretch) / answer
-    return best
-
-
-def _tagger(shared, copied: float, paraphrased: float, answered: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _candidates(index: Index, short: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(place, words, item) where stretches that begin within a step of the place may have the item."""
+    longest = max((steps for steps, _, _ in index.groups), default=0)
+    for begin in range(0, len(short), PIECE_WORDS):
+        places = -(-min(PIECE_WORDS, len(short) - begin) // STEP)
+        part = np.full((places + longest) * STEP, SHORT)
+        seen = short[begin:begin + len(part)]
+        part[:len(seen)] = seen
+        hits = index.has[part[::STEP]]
+        for i in range(1, STEP):
+            hits += index.has[part[i::STEP]]
+        hits = np.ascontiguousarray(hits.T)
+        for steps, a, b in index.groups:
+            kind = np.min_scalar_type(steps * STEP)
+            counts = _sums_of({1: hits[a:b].astype(kind, copy=False)}, steps)[:, :places]
+            which, at = np.divmod(np.flatnonzero(counts >= index.least[a:b, None].astype(kind)), places)
+            yield from zip((begin + at * STEP).tolist(), [steps * STEP] * len(at), (a + which).tolist())
+
+
+def _occurs(item: Item, stretch: list[int], rule: Rule) -> bool:
+    least = min(rule.copied, rule.paraphrased) * item.length
+    if sum([item.positions[w].bit_count() for w in item.positions.keys() & stretch]) < least - 1e-9:
+        return False
+    share = common_subsequence(item.positions, item.length, stretch) / item.length
+    if share >= rule.copied or share < rule.paraphrased:
+        return share >= rule.copied
+    answer = min(item.length, ANSWER_WORDS)
+    return common_subsequence(item.answer, answer, stretch) / answer >= rule.answered
+
+
+def find_items(index: Index, words: np.ndarray, first: np.ndarray, rule: Rule) -> set[tuple[int, int]]:
+    """(text, item id) of every occurrence."""
+    found: set[tuple[int, int]] = set()
+    for place, length, i in _candidates(index, _short(words)):
+        item = index.items[i]
+        if not _occurs(item, words[place:place + length].tolist(), rule):
+            continue
+        for begin in range(place, min(place + STEP, len(words))):
+            text = int(np.searchsorted(first, begin, side="right")) - 1
+            end = min(begin + stretch_words(item.length), int(first[text + 1]))
+            if (text, item.id) not in found and _occurs(item, words[begin:end].tolist(), rule):
+                found.add((text, item.id))
+    return found
+
+
+def _tagger(shared, rule: Rule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
             for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
                 words, first = word_hashes(block)
                 found: list[list[int]] = [[] for _ in range(len(first) - 1)]
-                if len(words) and index.items:
-                    for (text, i), (share, answer) in sorted(find_items(index, words, first).items()):
-                        if share >= copied or share >= paraphrased and answer >= answered:
-                            found[text].append(index.items[i].id)
+                for text, item in sorted(find_items(index, words, first, rule)):
+                    found[text].append(item)
                 kept = [batch.column(i).slice(block.first, len(found)) for i in range(batch.num_columns)]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.list_(pa.int64()))],
                                                  [*batch.schema.names, "items"])
@@ -203,17 +197,18 @@ def tag_benchmark_items(documents: DataFrame, benchmark: DataFrame, copied: floa
                         answered: float = 0.75, text_column: str = "text") -> DataFrame:
     """The documents with benchmark_items, the ids of the items that occur in them.
 
-    ``benchmark`` has item_id and text. An item occurs where a stretch of the document
-    has ``copied`` of the item's words in order, or ``paraphrased`` of them and
-    ``answered`` of the item's answer, its last eight words. Words are runs without
+    ``benchmark`` has item_id and text. An item occurs where a stretch of the document,
+    up to half as long again as the item and four words, has ``copied`` of the item's
+    words in order, or ``paraphrased`` of them and ``answered`` of the item's answer, its
+    last eight words. Items can have any length. Words are runs without
     ASCII white space, A-Z lower-cased. Null and blank texts and items match nothing;
     repeated items are reported once. A column named benchmark_items is replaced, all
     others are kept; an empty table stays empty. A large benchmark is compared in
     several passes of ``MAX_ITEMS`` items."""
-    spark = documents.sparkSession
+    spark, rule = documents.sparkSession, Rule(copied, paraphrased, answered)
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     parts = max(1, -(-items.count() // MAX_ITEMS))
-    weights = latent_space(documents.select(F.col(text_column).cast("string").alias("text")))
+    shares = word_shares(documents.select(F.col(text_column).cast("string").alias("text")))
     name = "benchmark_items"
     columns = [c for c in documents.columns if c != name]
     others = [c for c in columns if c != text_column] or [F.lit(None).alias("none")]
@@ -222,8 +217,8 @@ def tag_benchmark_items(documents: DataFrame, benchmark: DataFrame, copied: floa
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tagged.schema)
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        index = build_index(weights, some["item_id"].to_pylist(), some["text"].combine_chunks())
-        tagged = (tagged.mapInArrow(_tagger(spark.sparkContext.broadcast(index), copied, paraphrased, answered),
+        index = build_index(shares, some["item_id"].to_pylist(), some["text"].combine_chunks(), rule)
+        tagged = (tagged.mapInArrow(_tagger(spark.sparkContext.broadcast(index), rule),
                                     f"{types}, items array<long>")
                   .select("row", "text", F.array_union("before", "items").alias("before")))
     return tagged.select(*[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in columns],

@@ -48,3 +48,19 @@ def test_copies_and_paraphrases_are_found(spark, documents, words):
     assert {w for w in want if w[0] is None or w[0] % 8} <= got  # none of the plain copies is missed
     assert tag_benchmark_items(documents([]), bench).count() == 0
     assert all(not r.benchmark_items for r in tag_benchmark_items(docs, bench.where("false")).collect())
+
+
+def test_heavy_paraphrases_are_all_found(spark, documents, words):
+    """Copies of made-up items with 20 to 40% of the words replaced and the answer kept."""
+    rng = random.Random(4)
+    items = [(i, " ".join(words(rng.randrange(20, 60)))) for i in range(40)]
+    rows, want = [], set()
+    for i in range(300):
+        item, text = items[i % 40]
+        said = text.split()
+        for j in rng.sample(range(len(said) - ANSWER_WORDS), int(len(said) * (0.2, 0.3, 0.4)[i % 3])):
+            said[j] = words(1)[0]
+        rows.append((i, " ".join(words(rng.randrange(60)) + said + words(rng.randrange(60)))))
+        want.add((i, item))
+    tagged = tag_benchmark_items(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, i) for r in tagged.collect() for i in r.benchmark_items} == want

@@ -64,3 +64,11 @@ def test_heavy_paraphrases_are_all_found(spark, documents, words):
         want.add((i, item))
     tagged = tag_benchmark_items(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, i) for r in tagged.collect() for i in r.benchmark_items} == want
+
+
+def test_copies_of_short_and_long_items_are_all_found(spark, documents, words):
+    rng = random.Random(8)
+    items = [(n, " ".join(words(n))) for n in (5, 6, 7, 9, 12, 60, 170, 256, 355, 600, 1000)]
+    rows = [(n * 10 + at, " ".join(words(at + 3 * rng.randrange(9)) + text.split() + words(30))) for n, text in items for at in range(8)]
+    tagged = tag_benchmark_items(documents(rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, i) for r in tagged.collect() for i in r.benchmark_items} == {(i, i // 10) for i, _ in rows}

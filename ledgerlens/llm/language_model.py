@@ -136,29 +136,32 @@ def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     of its class on this side."""
     x, q, k, v, a, h = attend(p, inputs)
     goal = targets.reshape(-1)
-    real = np.flatnonzero(goal >= 0)
+    count = np.count_nonzero(goal >= 0)
     begins = goal >= HALF
     state = h.reshape(-1, WIDTH)
-    z = state @ p["out"] + p["bias"]
-    z[~begins, HALF:] = -1e9
-    z[begins, :HALF] = -1e9
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    z /= z.sum(axis=1, keepdims=True)
     side = 1 / (1 + np.exp(-np.clip(state @ p["side"] + p["odds"], -50, 50)))
     flat = np.zeros(_SIZE, x.dtype)
     g = parts(flat)
-    loss = -float(np.log(np.maximum(z[real, goal[real]] * np.where(begins, side, 1 - side)[real], 1e-12)).mean())
-    dside = np.zeros_like(side)
-    dside[real] = (side - begins)[real] / len(real)
+    dside = np.where(goal >= 0, side - begins, 0).astype(x.dtype) / x.dtype.type(count)
     g["side"][:] = state.T @ dside
     g["odds"][:] = dside.sum()
-    dz = np.zeros_like(z)
-    dz[real] = z[real]
-    dz[real, goal[real]] -= 1
-    dz /= len(real)
-    g["out"][:] = state.T @ dz
-    g["bias"][:] = dz.sum(axis=0)
-    dh = (dz @ p["out"].T + dside[:, None] * p["side"]).reshape(h.shape)
+    dh = dside[:, None] * p["side"]
+    loss = 0.0
+    for kind, half in enumerate((slice(0, HALF), slice(HALF, CLASSES))):
+        rows = np.flatnonzero(begins if kind else (goal >= 0) & ~begins)
+        at, own = (np.arange(len(rows)), goal[rows] - kind * HALF), state[rows]
+        z = own @ p["out"][:, half]
+        z += p["bias"][half]
+        z -= z.max(axis=1, keepdims=True)
+        np.exp(z, out=z)
+        z /= z.sum(axis=1, keepdims=True)
+        loss -= float(np.log(np.maximum(z[at] * (side if kind else 1 - side)[rows], 1e-12)).sum()) / count
+        z[at] -= 1
+        z /= x.dtype.type(count)
+        g["out"][:, half] = own.T @ z
+        g["bias"][half] = z.sum(axis=0)
+        dh[rows] += z @ p["out"][:, half].T
+    dh = dh.reshape(h.shape)
     da = dh @ v.transpose(0, 2, 1)
     dv = a.transpose(0, 2, 1) @ dh
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
@@ -268,48 +271,58 @@ def _count(path: str, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _stretches(path: str, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One stretch of subword ids from every training text, at a place its words decide."""
+def _classes(path: str, ranks, class_of) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The classes of all subwords of every training text, a byte each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = encoding(path, ranks.value)
+        encoder, begins = encoding(path, ranks.value)
         for batch in batches:
-            rows = []
             for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                data = LOWER[block.data].tobytes()
-                starts, ends, first = word_bounds(block)
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                    if b > a:
-                        at = a + (b * 2654435761 - a) % (b - a) if b - a > CONTEXT else a
-                        words = [data[x:y] for x, y in zip(starts[at:min(b, at + CONTEXT)], ends[at:min(b, at + CONTEXT)])]
-                        ids = encoder.encode_to_numpy((b" " + b" ".join(words)).decode())[:CONTEXT]
-                        rows.append(ids.astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["ids"])
+                _, first, ids, begin = spell(block, encoder, begins)
+                data = class_of.value[ids].astype(np.uint8).tobytes()
+                cuts = np.append(begin, len(ids))[first].tolist()
+                yield pa.RecordBatch.from_arrays([pa.array([data[a:b] for a, b in zip(cuts, cuts[1:]) if b > a], pa.binary())],
+                                                 ["classes"])
     return run
 
 
-def _train(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def sequences(texts: pa.Array) -> np.ndarray:
+    """Rows of CONTEXT classes that hold every text from its start to its end, the last row padded with -1."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    lengths = np.diff(offsets)
+    rows = -(-lengths // CONTEXT)
+    before = np.cumsum(rows) - rows
+    out = np.full(int(rows.sum()) * CONTEXT, -1, np.int16)
+    place = np.arange(lengths.sum()) + np.repeat(before * CONTEXT - (offsets[:-1] - offsets[0]), lengths)
+    if len(place):
+        out[place] = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    return out.reshape(-1, CONTEXT)
+
+
+def _train(shared, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, flat = shared.value
-        seen = 0
+        flat = shared.value
+        seen = passed = 0
         for batch in batches:
-            sequences = np.full((batch.num_rows, CONTEXT), -1)
-            for i, ids in enumerate(batch.column("ids").to_pylist()):
-                ids = np.frombuffer(ids, np.int32)
-                sequences[i, :len(ids)] = subwords.class_of[ids]
-            if len(sequences):
-                flat = train_on(flat, sequences)
-                seen += len(sequences)
+            rows = sequences(batch.column("classes"))
+            mine = rows[(turn - passed) % ROUNDS::ROUNDS]
+            passed += len(rows)
+            if len(mine):
+                flat = train_on(flat, mine)
+                seen += len(mine)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(_SIZE)), pa.array(flat.astype(np.float64) * seen),
                                               pa.array(np.full(_SIZE, float(seen)))], ["i", "value", "seen"])
     return run
 
 
-def train_attention(stretches: DataFrame, subwords: Subwords) -> np.ndarray:
-    """Weights after ``ROUNDS`` rounds of training in every task and averaging between them."""
-    spark, flat = stretches.sparkSession, first_weights(subwords)
-    for _ in range(ROUNDS):
-        rows = (stretches.mapInArrow(_train(spark.sparkContext.broadcast((subwords, flat))), "i long, value double, seen double")
+def train_attention(texts: DataFrame, subwords: Subwords) -> np.ndarray:
+    """Weights after one pass over all ``texts`` (classes).
+
+    The texts' sequences are dealt to ``ROUNDS`` rounds. In each, every task trains on
+    its own, and the weights are averaged."""
+    spark, flat = texts.sparkSession, first_weights(subwords)
+    for turn in range(ROUNDS):
+        rows = (texts.mapInArrow(_train(spark.sparkContext.broadcast(flat), turn), "i long, value double, seen double")
                 .groupBy("i").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
         if rows.num_rows:
             flat = flat.copy()
@@ -380,7 +393,8 @@ def score_texts(documents: DataFrame, training: Column, vocabulary: str | None =
     per_id = np.zeros(len(begins))
     per_id[pieces["key"].to_numpy()] = pieces["n"].to_numpy()
     subwords = subword_classes(per_id, begins)
-    weights = train_attention(stored(learn.mapInArrow(_stretches(path, ranks), "ids binary"), "stretches"), subwords)
+    classes = learn.mapInArrow(_classes(path, ranks, spark.sparkContext.broadcast(subwords.class_of)), "classes binary")
+    weights = train_attention(stored(classes, "subword_classes"), subwords)
 
     words = counts.where("whole")
     ends = learn.count()

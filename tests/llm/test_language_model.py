@@ -2,8 +2,10 @@ import math
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def test_windows_score_every_token_once_without_looking_ahead(weights):
     assert lm.follow(p, changed, first)[0][:120] == pytest.approx(known[:120], abs=1e-4)
 
 
+def test_training_uses_every_subword_of_every_text_once(monkeypatch, weights):
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, lm.CLASSES, n).astype(np.uint8) for n in (1, 31, 32, 33, 5000, 64, 700)]
+    column = pa.array([b"left out", *[t.tobytes() for t in texts]], pa.binary())[1:]
+    batches = [pa.RecordBatch.from_arrays([part], ["classes"]) for part in (column[:4], column[4:])]
+    seen = []
+    monkeypatch.setattr(lm, "train_on", lambda flat, rows: seen.extend(map(tuple, rows.tolist())) or flat)
+    for turn in range(lm.ROUNDS):
+        list(lm._train(SimpleNamespace(value=weights), turn)(iter(batches)))
+    want = [t[i:i + lm.CONTEXT].tolist() for t in texts for i in range(0, len(t), lm.CONTEXT)]
+    assert sorted(seen) == sorted(tuple(w + [-1] * (lm.CONTEXT - len(w))) for w in want)
+
+
 def test_scores(spark, documents):
     """Made-up texts in two vocabularies, so that the words before tell which one comes next."""
     if "TOKENIZER_DIR" not in os.environ:

@@ -1,12 +1,7 @@
-"""License notices in documents, found by MinHash over text windows.
+"""License notices in documents, found by the word shingles they share with templates.
 
-Documents are cut into overlapping windows of word shingles, templates into pieces
-that fit whole into some window. Each window and piece gets one minimum per hash
-function, and a shared minimum retrieves the template. A piece of a single shingle
-shares each of a window's ``BANDS`` minima with probability 1 / ``WINDOW``, and lies in
-``WINDOW / STEP`` windows, so a notice is missed with probability
-(1 - 1 / WINDOW) ** (BANDS * WINDOW / STEP), 0.02%; longer ones far less often.
-Retrieved templates count once enough of their shingles are in the document."""
+A match shares most of a template's shingles, so documents that share none with any
+template are passed over; all others are compared with every template."""
 
 from __future__ import annotations
 
@@ -17,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5  # of a shingle
-WINDOW, STEP, BANDS = 8, 4, 32  # shingles, shingles, hash functions
 _WORD = r"[\p{L}\p{N}]+(?:[.\-'][\p{L}\p{N}]+)*"
 
 #: Short notices by which works state their license.
@@ -50,42 +44,27 @@ def shingles(text: Column) -> Column:
     ).otherwise(F.array().cast("array<long>")))
 
 
-def windows(hashes: Column, width: int, step: int) -> Column:
-    return bind(hashes, lambda h: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h) - width + step, F.lit(1)), F.lit(step)), lambda i: F.slice(h, i, width)))
-
-
-def band_keys(window: Column) -> Column:
-    """One key for the least hash of the window's shingles under each hash function."""
-    def least(k: int) -> Column:
-        return F.xxhash64(F.lit(k), F.array_min(F.transform(window, lambda s: F.xxhash64(F.lit(k), s))))
-    return F.array(*[least(k) for k in range(BANDS)])
-
-
 def find_licenses(documents: DataFrame, templates: DataFrame, containment: float = 0.8, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """(doc_id, license, contained) for every template of which the document has at least
-    ``containment`` of the five-word shingles.
+    """(doc_id, license, contained) for every license with a template of which the document
+    has at least ``containment`` of the five-word shingles; ``contained`` is the largest share.
 
-    ``templates`` has license and text, a short list that is broadcast. Documents with
+    ``templates`` has license and text, a short list that is broadcast; a license can have several. Documents with
     none of the templates' words that every match needs are passed over first, which
     loses nothing. Null and blank texts and templates match nothing; a row without id is
     reported with a null id; repeated rows are reported once each; other columns are
     ignored."""
-    known = (templates.where("license is not null").select("license", shingles(F.col("text")).alias("of_template"))
-             .where(F.size("of_template") > 0).dropDuplicates(["license"]))
+    known = (templates.where("license is not null").select("license", F.array_distinct(shingles(F.col("text"))).alias("of_template"))
+             .where(F.size("of_template") > 0).groupBy("license").agg(F.collect_list("of_template").alias("of_license")))
+    wanted = known.agg(F.array_distinct(F.flatten(F.flatten(F.collect_list("of_license")))).alias("wanted"))
     docs = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
             .where(F.col("text").rlike(_needed_words(templates)))
-            .select("doc_id", F.monotonically_increasing_id().alias("row"), shingles(F.col("text")).alias("of_text")))
-    piece = WINDOW - STEP + 1
-    pieces = known.select("license", "of_template", F.explode(
-        F.flatten(F.transform(windows(F.col("of_template"), piece, piece), band_keys))).alias("key"))
-    found = (docs.select("doc_id", "row", "of_text", F.explode(F.array_distinct(
-        F.flatten(F.transform(windows(F.col("of_text"), WINDOW, STEP), band_keys)))).alias("key"))
-        .join(F.broadcast(pieces.dropDuplicates(["license", "key"])), "key"))
-    share = (F.size(F.array_intersect("of_text", "of_template")) / F.size(F.array_distinct("of_template")))
-    return (found.groupBy("row", "license").agg(F.first("doc_id").alias("doc_id"), F.first(share).alias("contained"))
-            .where(F.col("contained") >= containment).select("doc_id", "license", "contained"))
+            .select("doc_id", shingles(F.col("text")).alias("of_text"))
+            .crossJoin(F.broadcast(wanted)).select("doc_id", F.array_intersect("of_text", "wanted").alias("shared"))
+            .where(F.size("shared") > 0))
+    share = F.array_max(F.transform("of_license", lambda t: F.size(F.array_intersect("shared", t)) / F.size(t)))
+    return (docs.crossJoin(F.broadcast(known)).select("doc_id", "license", share.alias("contained"))
+            .where(F.col("contained") >= containment))
 
 
 def _needed_words(templates: DataFrame) -> str:

@@ -16,3 +16,9 @@ def test_notices_in_texts(spark, documents, words):
     assert got == want | {(None, "MIT")}  # of the changed notice less than 80% of the shingles are left
     assert (500, "MIT (permission notice)") in {(r.doc_id, r.license) for r in find_licenses(documents(rows), templates, 0.65).collect()}
     assert find_licenses(documents([]), templates).count() == 0
+
+
+def test_no_short_notice_is_missed(spark, documents, words):
+    templates = spark.createDataFrame([("MIT", NOTICES["MIT"])], "license string, text string")
+    rows = [(i, " ".join([*words(i % 23), NOTICES["MIT"]])) for i in range(6000)]
+    assert find_licenses(documents(rows), templates).count() == len(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.decontamination import tag_benchmark_items
 from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.language_model import score_texts
-from ledgerlens.llm.licenses import NOTICES, find_licenses
+from ledgerlens.llm.licenses import NOTICES, WORDINGS, find_licenses
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.quality import score_quality
@@ -78,5 +78,5 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry the notice of which license."""
-    templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    templates = spark.createDataFrame([*NOTICES.items(), *WORDINGS], "license string, text string")
     return find_licenses(read_table(spark, folder, "documents"), templates)

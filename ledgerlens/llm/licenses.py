@@ -17,8 +17,8 @@ _WORD = r"[\p{L}\p{N}]+(?:[.\-'][\p{L}\p{N}]+)*"
 #: Short notices by which works state their license.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
@@ -28,6 +28,33 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: Further wordings by license: file headers and passages of the full texts. Licenses that
+#: share a wording are told apart by short passages around the words that differ.
+WORDINGS = [
+    ("Apache-2.0", "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. \"License\" shall mean the "
+                   "terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9"),
+    ("BSD-2-Clause", "provided with the distribution. This software is provided"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("MIT", "Licensed under the MIT License"),
+    ("GPL", "terms of the GNU General Public License"),
+    ("LGPL", "terms of the GNU Lesser General Public License"),
+    ("AGPL", "terms of the GNU Affero General Public License"),
+    ("GPL-2.0", "This General Public License applies to most of the Free Software Foundation's software"),
+    ("GPL-3.0", "The GNU General Public License is a free"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms"),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+]
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, also where the body uses it per element."""

@@ -1,4 +1,4 @@
-from ledgerlens.llm.licenses import NOTICES, find_licenses
+from ledgerlens.llm.licenses import NOTICES, WORDINGS, find_licenses
 
 
 def test_notices_in_texts(spark, documents, words):
@@ -22,3 +22,16 @@ def test_no_short_notice_is_missed(spark, documents, words):
     templates = spark.createDataFrame([("MIT", NOTICES["MIT"])], "license string, text string")
     rows = [(i, " ".join([*words(i % 23), NOTICES["MIT"]])) for i in range(6000)]
     assert find_licenses(documents(rows), templates).count() == len(rows)
+
+
+def test_headers_and_license_texts_are_told_apart(spark, documents):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or any later version.")
+    bsd = NOTICES["BSD"] + ": ... other materials provided with the distribution. "
+    rows = [(gnu.format(""), {"GPL"}), (gnu.format("Lesser "), {"LGPL"}), (gnu.format("Affero "), {"AGPL"}),
+            (bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", {"BSD", "BSD-2-Clause"}),
+            (bsd + "Neither the name of the holder " + dict(WORDINGS)["BSD-3-Clause"], {"BSD", "BSD-3-Clause"}),
+            *[(text, {name}) for name, text in WORDINGS]]
+    templates = spark.createDataFrame([*NOTICES.items(), *WORDINGS], "license string, text string")
+    got = [(r.doc_id, r.license) for r in find_licenses(documents([(i, t) for i, (t, _) in enumerate(rows)]), templates).collect()]
+    assert sorted(got) == sorted((i, name) for i, (_, names) in enumerate(rows) for name in names)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
@@ -23,12 +23,14 @@ from ledgerlens.functions.expressions import (
     clean_lower,
     elapsed_days,
     floor_div,
+    mean_of_cents,
     month_label,
     monday_week_label,
     percent_half_up,
     round_ratio_half_up,
 )
 from ledgerlens.functions.literals import ts_ntz
+from ledgerlens.operators.joins import join_busy_keys
 from ledgerlens.sources.tables import distinct_orders, distinct_users
 
 
@@ -244,15 +246,72 @@ def repeat_purchase_rate(users: DataFrame, orders: DataFrame, days: int = 30) ->
     """Per registration month: buyers, and the percentage of them whose second
     order came at most ``days`` times 24 hours after the first.
 
-    Each user's two earliest orders come from two grouped minima, which are
-    combined before the shuffle, so a user with many orders is never gathered."""
+    Spark keeps a user's two earliest orders in every task before it shuffles them,
+    so a user with many orders is never gathered."""
     o = distinct_orders(orders.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
                         .select("order_id", "user_id", "order_date"))
-    first = o.groupBy("user_id").agg(F.min(F.struct("order_date", "order_id")).alias("_f"))
-    second = (o.join(first, "user_id").where(F.struct("order_date", "order_id") > F.col("_f"))
-              .groupBy("user_id").agg(F.min("order_date").alias("_second")))
-    soon = F.col("_second") <= F.col("_f.order_date") + F.make_dt_interval(F.lit(days))
-    buyers = first.join(second, "user_id", "left").select("user_id", F.coalesce(soon, F.lit(False)).alias("_repeat"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("order_date", "order_id"))
+    soon = F.max("order_date") <= F.min("order_date") + F.make_dt_interval(F.lit(days))
+    buyers = (o.withColumn("_place", place).where("_place <= 2").groupBy("user_id")
+              .agg(((F.count("*") == 2) & soon).alias("_repeat")))
     agg = _registered(users).join(buyers, "user_id", "left").groupBy("cohort_month").agg(
         F.count("_repeat").alias("total_buyers"), F.count_if("_repeat").alias("repeat_buyers"))
     return agg.select("*", percent_half_up(F.col("repeat_buyers"), F.col("total_buyers")).alias("repeat_rate"))
+
+
+def cohort_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue of completed orders per monthly registration cohort, month by month
+    after registration, with its running total and that total per registered user.
+
+    Every cohort has a row for each calendar month up to the last one with any order.
+    Orders are summed per user and month before they meet the users."""
+    dated = orders.where(F.col("order_date").isNotNull())
+    month = F.trunc("order_date", "month")
+    spent = (distinct_orders(dated.select("order_id", "user_id", "order_date", "amount", "status"))
+             .where(F.col("user_id").isNotNull() & (clean_lower("status") == "completed"))
+             .groupBy("user_id", month.alias("_month")).agg(F.sum(cents("amount")).alias("_c")))
+    cohorts = distinct_users(users.where(F.col("registration_date").isNotNull()).select("user_id", "registration_date")).select(
+        "user_id", F.trunc("registration_date", "month").alias("_cohort"))
+
+    def months(later: str, earlier: str) -> Column:
+        return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+    revenue = (cohorts.join(spent, "user_id").withColumn("month_n", months("_month", "_cohort")).where("month_n >= 0")
+               .groupBy("_cohort", "month_n").agg(F.sum("_c").alias("_c")))
+    last = dated.agg(F.max(month).alias("_last"))
+    grid = (cohorts.groupBy("_cohort").agg(F.count("*").alias("cohort_users")).withColumn("_last", last.scalar())
+            .where(F.col("_cohort") <= F.col("_last"))
+            .select("_cohort", "cohort_users", F.explode(F.sequence(F.lit(0), months("_last", "_cohort"))).alias("month_n")))
+    so_far = Window.partitionBy("_cohort").orderBy("month_n")  # a row per month
+    filled = (grid.join(revenue, ["_cohort", "month_n"], "left").withColumn("_c", F.coalesce("_c", F.lit(0)))
+              .withColumn("_total", F.sum("_c").over(so_far)))
+    return filled.select(F.date_format("_cohort", "yyyy-MM").alias("cohort_month"), "month_n", "cohort_users",
+                         (F.col("_c").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("revenue"),
+                         (F.col("_total").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("cumulative_revenue"),
+                         mean_of_cents(F.col("_total"), F.col("cohort_users")).alias("revenue_per_user"))
+
+
+def traffic_source_revenue(orders: DataFrame, visits: DataFrame, days: int = 30) -> DataFrame:
+    """Revenue of completed orders per month and traffic source of the buyer's visits in
+    the ``days`` days up to the order: once credited whole to the latest visit, once
+    shared equally by all visits.
+
+    ``visits`` has a row per user and day. Orders without a visit are credited to a
+    NULL source. A busy user's visits are dealt over several tasks; per order they are
+    counted by source before they are shuffled, so an order has a row per source."""
+    bought = (distinct_orders(orders.select("order_id", "user_id", "order_date", "amount", "status"))
+              .where(F.col("order_date").isNotNull() & F.col("amount").isNotNull() & (clean_lower("status") == "completed"))
+              .select("order_id", "user_id", F.to_date("order_date").alias("_day"), cents("amount").alias("_c")))
+    seen = (join_busy_keys(visits.select("user_id", "visit_date", "traffic_source"), bought, "user_id", "order_id")
+            .where((F.col("visit_date") <= F.col("_day")) & (F.col("visit_date") >= F.date_sub("_day", days)))
+            .groupBy("order_id", "traffic_source").agg(F.count("*").alias("_n"), F.max("visit_date").alias("_latest")))
+    order = Window.partitionBy("order_id")
+    shares = seen.select("order_id", "traffic_source", (F.col("_n") / F.sum("_n").over(order)).alias("_share"),
+                         (F.col("_latest") == F.max("_latest").over(order)).alias("_last"))
+    credited = (bought.join(shares, "order_id", "left")
+                .withColumns({"_share": F.coalesce("_share", F.lit(1.0)), "_last": F.coalesce("_last", F.lit(True))}))
+    sums = credited.groupBy(month_label("_day").alias("month"), "traffic_source").agg(
+        F.count_if("_last").alias("last_visit_orders"), F.sum(F.when(F.col("_last"), F.col("_c")).otherwise(0)).alias("_whole"),
+        (F.sum(F.col("_c") * F.col("_share")) / 100).alias("shared_revenue"))
+    return sums.select("month", "traffic_source", "last_visit_orders",
+                       (F.col("_whole").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("last_visit_revenue"), "shared_revenue")

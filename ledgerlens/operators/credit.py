@@ -32,7 +32,7 @@ STATE_COLUMNS = ("Client_id", "Loan_id", "Report_Date", "Loan_Status", "Days_Exp
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NON_FINITE_TEXT = r"^[+-]?(?i)(nan|inf|infinity)$"
-_MISSING_DATE = "1900-01-01 00:00:00"
+MISSING_DATE = "1900-01-01 00:00:00"
 
 
 def int_or_zero(text: Column) -> Column:
@@ -61,7 +61,7 @@ def amount_or_zero(text: Column) -> Column:
 def report_date(text: Column) -> Column:
     """State date: absent → 1900-01-01, empty → NULL, else the day at midnight."""
     t = trimmed(text)
-    return (F.when(text.isNull(), F.lit(_MISSING_DATE).cast("timestamp_ntz"))
+    return (F.when(text.isNull(), F.lit(MISSING_DATE).cast("timestamp_ntz"))
             .when(t == "", F.lit(None).cast("timestamp_ntz"))
             .otherwise(F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz")))
 
@@ -75,11 +75,8 @@ def month_end_date(year_text: Column, month_text: Column) -> Column:
                   .cast("timestamp_ntz"))
 
 
-#: Status words of the older layout's ``dlflstatref`` and the codes they stand for.
-STATUS_LABELS = {"closed": 2, "open": 1}
-#: The same two words in Ukrainian, as some bureau files write them ("closed", "open").
-#: Pass ``{**STATUS_LABELS, **UKRAINIAN_STATUS_LABELS}`` to accept both spellings.
-UKRAINIAN_STATUS_LABELS = {"закрита": 2, "відкрита": 1}
+#: Status words of the older layout's ``dlflstatref``, in English and Ukrainian, and the codes they stand for.
+STATUS_LABELS = {"closed": 2, "open": 1, "закрита": 2, "відкрита": 1}
 
 
 def status_from_label(label: Column, labels: Mapping[str, int] = STATUS_LABELS) -> Column:
@@ -116,10 +113,10 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
 
     With ``fallbacks``, an absent id, date or status is read from the older
     layout: the first child ``dlref`` element, ``dlyear``/``dlmonth`` (last
-    day of that month) and ``dlflstatref`` through ``status_labels``
-    ('closed' 2, 'open' 1 by default). ``keep`` names further columns of the
-    deliveries, and may name ``currency``, the loan's currency in upper case."""
-    deals = _explode_deals(docs, ["file_name", *[c for c in keep if c != "currency"]])
+    day of that month) and ``dlflstatref`` through ``status_labels``. ``keep``
+    names further columns of the deliveries, and may name those of the loan:
+    ``currency`` (in upper case), and ``Currency`` and ``Role`` as delivered."""
+    deals = _explode_deals(docs, ["file_name", *[c for c in keep if c not in ("currency", "Currency", "Role")]])
     st = deals.select("*", F.posexplode("deal.deallife").alias("state_pos", "st"))
     d, s = F.col("deal"), F.col("st")
     loan = d["_dlref"]
@@ -130,11 +127,13 @@ def states_from_documents(docs: DataFrame, fallbacks: bool = False,
         loan = F.coalesce(loan, F.when(child != "", child))
         date = F.when(s["_dldateclc"].isNull(),
                       F.coalesce(month_end_date(s["_dlyear"], s["_dlmonth"]),
-                                 F.lit(_MISSING_DATE).cast("timestamp_ntz"))).otherwise(date)
+                                 F.lit(MISSING_DATE).cast("timestamp_ntz"))).otherwise(date)
         status = F.when(s["_dlflstat"].isNull(), status_from_label(s["_dlflstatref"], status_labels)).otherwise(status)
+    of_loan = {"currency": F.upper(F.nullif(trimmed(d["_dlcurrref"]), F.lit(""))),
+               "Currency": d["_dlcurrref"], "Role": d["_dlrolesubref"]}
     return st.select(
         F.col("file_name").alias("Client_id"),
-        *[F.upper(F.nullif(trimmed(d["_dlcurrref"]), F.lit(""))).alias("currency") if c == "currency" else c for c in keep],
+        *[of_loan[c].alias(c) if c in of_loan else c for c in keep],
         F.coalesce(loan, F.lit("unknown")).alias("Loan_id"),
         date.alias("Report_Date"),
         status.alias("Loan_Status"),

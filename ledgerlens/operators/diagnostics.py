@@ -26,6 +26,7 @@ from ledgerlens.functions.expressions import (
     week_start,
 )
 from ledgerlens.functions.literals import date_lit
+from ledgerlens.operators.joins import join_busy_keys
 from ledgerlens.sources.tables import distinct_events, distinct_orders
 
 FUNNEL_STEPS = ("home_view", "add_to_cart", "payment_start", "purchase")
@@ -338,3 +339,27 @@ def late_events_report(events: DataFrame, late_after_seconds: int = 3600) -> Dat
         F.max("_lag").alias("_max"))
     return per_day.select("event_date", "row_count", (F.col("row_count") - F.col("_ids")).alias("copies"),
                           "late_rows", (F.col("_max") / 1e6).alias("max_lag_seconds"))
+
+
+def payment_error_recovery(events: DataFrame) -> DataFrame:
+    """Per week and gateway: checkouts hit by a payment error, how many of them still
+    ended in a purchase, and the basket value of the others.
+
+    A failed checkout is a session and gateway (NULL is one too) at its first error. A
+    later purchase in the session, on any gateway, recovers it; otherwise the basket
+    that the session had last before the error is lost. A long session's events are
+    dealt over several tasks and combined there."""
+    e = distinct_events(events.where(F.col("event_type").isin("error", "purchase", "add_to_cart")).select(
+        "event_id", "session_id", "event_time", "event_type", "gateway", "value"))
+    failed = e.where("event_type = 'error'").groupBy("session_id", "gateway").agg(F.min("event_time").alias("_failed_at"))
+    others = e.where("event_type <> 'error'").select("event_id", "session_id", "event_time", "event_type", "value")
+    purchase = F.col("event_type") == "purchase"
+    later = F.col("event_time") > F.col("_failed_at")
+    basket_before = ~purchase & (F.col("event_time") < F.col("_failed_at"))
+    checkouts = join_busy_keys(failed, others, "session_id", "event_id", "left").groupBy("session_id", "gateway", "_failed_at").agg(
+        F.coalesce(F.max(purchase & later), F.lit(False)).alias("_recovered"),
+        F.max_by(F.struct("value"), F.when(basket_before, F.struct("event_time", "event_id")))["value"].alias("_basket"))
+    lost = F.when(F.col("_recovered") | F.col("_basket").isNull(), 0.0).otherwise(F.col("_basket"))
+    return (checkouts.groupBy(week_start("_failed_at").alias("week_start"), "gateway")
+            .agg(F.count("*").alias("failed"), F.count_if("_recovered").alias("recovered"), F.sum(lost).alias("lost_value"))
+            .select("week_start", "gateway", "failed", "recovered", (F.col("recovered") / F.col("failed")).alias("recovery_rate"), "lost_value"))

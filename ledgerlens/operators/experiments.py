@@ -33,6 +33,7 @@ from ledgerlens.functions.expressions import (
     normal_cdf,
     safe_ratio,
 )
+from ledgerlens.operators.joins import join_busy_keys
 from ledgerlens.operators.quantiles import exact_median
 from ledgerlens.sources.tables import distinct_events, distinct_exposures, distinct_orders
 
@@ -70,12 +71,19 @@ def _assignments(counted: DataFrame) -> DataFrame:
 def _window_orders(units: DataFrame, orders: DataFrame) -> DataFrame:
     """Each unit's orders (one per ``order_id``) from its first exposure up
     to the experiment's end."""
+    return _unit_orders(units, orders).where("_in_window")
+
+
+def _unit_orders(units: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each unit's dated orders (one per ``order_id``), marked ``_in_window`` and ``_before``
+    its first exposure. The orders of a busy user are dealt over several tasks."""
     o = distinct_orders(orders.select("order_id", "user_id", "order_date", "amount", "status")).where(
         F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
     u = units.select("experiment_id", "user_id", "first_exposed_at", "ended_at")
-    j = u.join(o, "user_id")
-    return j.where((F.col("order_date") >= F.col("first_exposed_at"))
-                   & (F.col("ended_at").isNull() | (F.col("order_date") < F.col("ended_at"))))
+    before = F.col("order_date") < F.col("first_exposed_at")
+    open_still = F.col("ended_at").isNull() | (F.col("order_date") < F.col("ended_at"))
+    return (join_busy_keys(u, o, "user_id", "order_id")
+            .withColumns({"_before": before, "_in_window": ~before & open_still}))
 
 
 def exposure_units(exposures: DataFrame, experiments: DataFrame, orders: DataFrame,
@@ -247,6 +255,64 @@ def guardrails(units: DataFrame, orders: DataFrame) -> DataFrame:
         safe_ratio(F.col("_refunded"), F.col("orders")).alias("refund_rate"))
 
 
+def revenue_test(units: DataFrame, orders: DataFrame) -> DataFrame:
+    """Tests each variant's revenue per user against the control, as it is and adjusted
+    for what users spent before the experiment.
+
+    The adjustment takes ``theta`` times the earlier spending off the revenue, theta
+    being the slope of revenue over earlier spending in both groups together. This
+    leaves the expected difference and removes the part of the variance that habits
+    explain. Units without orders count 0. Means, variances and covariances come from
+    exact sums of cents, so they do not depend on how rows are partitioned."""
+    done = _unit_orders(units, orders.where(clean_lower("status") == "completed"))
+    spent = done.groupBy("experiment_id", "user_id").agg(
+        F.sum(F.when(F.col("_in_window"), cents("amount"))).alias("_y"), F.sum(F.when(F.col("_before"), cents("amount"))).alias("_x"))
+    y, x = (F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,0)") for c in ("_y", "_x"))
+    sums = {"n": F.count("*"), "y": F.sum("y"), "x": F.sum("x"), "yy": F.sum(F.col("y") * F.col("y")),
+            "xx": F.sum(F.col("x") * F.col("x")), "xy": F.sum(F.col("x") * F.col("y"))}
+    groups = (units.select("experiment_id", "user_id", "variant", "control_variant")
+              .join(spent, ["experiment_id", "user_id"], "left").withColumns({"y": y, "x": x})
+              .groupBy("experiment_id", "variant")
+              .agg(F.first("control_variant").alias("control_variant"), F.struct(*[v.alias(k) for k, v in sums.items()]).alias("_1")))
+    is_control = F.col("variant") == F.col("control_variant")
+    control = F.max_by("_1", F.when(is_control, 1)).over(Window.partitionBy("experiment_id"))  # a row per variant
+    pairs = groups.withColumn("_0", control).where(~is_control)
+
+    def centred(g: dict[str, Column], a: str, b: str) -> Column:
+        """n times the sum of (a - mean of a) * (b - mean of b), in squared cents: exact."""
+        return g["n"].cast("decimal(38,0)") * g[a + b] - g[a] * g[b]
+
+    def of(group: str) -> dict[str, Column]:
+        return {k: F.col(group)[k] for k in sums}
+
+    g0, g1 = of("_0"), of("_1")
+    both = {k: g0[k] + g1[k] for k in sums}
+    theta = F.coalesce(F.try_divide(centred(both, "x", "y").cast("double"), centred(both, "x", "x").cast("double")), F.lit(0.0))
+    # without a control, the slope over the variant's own units
+    alone = F.coalesce(F.try_divide(centred(g1, "x", "y").cast("double"), centred(g1, "x", "x").cast("double")), F.lit(0.0))
+    pairs = pairs.withColumn("theta", F.when(F.col("_0").isNull(), alone).otherwise(theta))
+
+    def test(slope: Column, names: tuple[str, str, str], df: DataFrame) -> DataFrame:
+        def mean(g: dict[str, Column]) -> Column:
+            return (g["y"].cast("double") - slope * g["x"].cast("double")) / (g["n"] * 100.0)
+
+        def error(g: dict[str, Column]) -> Column:
+            """Squared standard error of the mean."""
+            spread = (centred(g, "y", "y").cast("double") - 2 * slope * centred(g, "x", "y").cast("double")
+                      + slope * slope * centred(g, "x", "x").cast("double"))
+            n = g["n"].cast("double")
+            return F.when(g["n"] > 1, F.greatest(spread, F.lit(0.0)) / (n * n * (n - 1) * 10000.0))
+
+        diff, se, p_value = names
+        df = df.withColumns({diff: mean(g1) - mean(g0), se: F.sqrt(error(g0) + error(g1))})
+        return df.withColumn(p_value, 2 * (1 - normal_cdf(F.abs(F.try_divide(diff, se)))))
+
+    tested = test(F.lit(0.0), ("diff", "se", "p_value"), pairs)
+    tested = test(F.col("theta"), ("adj_diff", "adj_se", "adj_p_value"), tested)
+    return tested.select("experiment_id", "variant", F.coalesce(g0["n"], F.lit(0)).alias("n0"), g1["n"].alias("n1"),
+                         "diff", "se", "p_value", "theta", "adj_diff", "adj_se", "adj_p_value")
+
+
 def _purchase_hours(units: DataFrame) -> DataFrame:
     return units.where(F.col("converted")).select(
         "experiment_id", "variant",

@@ -26,6 +26,8 @@ JOBS: dict[str, Job] = {
     "cohort_retention_curve": reports.cohort_retention_curve_report,
     "cohort_retention_approx": reports.cohort_retention_approx_report,
     "repeat_purchase_rate": reports.repeat_purchase_rate_report,
+    "cohort_revenue": reports.cohort_revenue_report,
+    "traffic_source_revenue": reports.traffic_source_revenue_report,
     "weekly_aov_growth": reports.weekly_aov_growth_report,
     "user_order_summary": reports.user_order_summary_report,
     "orphan_orders": reports.orphan_orders_report,
@@ -48,6 +50,12 @@ JOBS: dict[str, Job] = {
     "client_risk_report_as_of": credit_reports.risk_report_as_of,
     "portfolio_risk_summary": credit_reports.portfolio_summary,
     "overdue_loans_30plus": credit_reports.overdue_30plus,
+    "delinquency_episodes": credit_reports.delinquency_episodes,
+    "loan_roll_rates": credit_reports.roll_rates,
+    "client_scoring_dataset": credit_reports.scoring_dataset,
+    "client_default_scores": credit_reports.default_scores,
+    "loan_state_history": credit_reports.state_history,
+    "credit_folder_load": credit_reports.folder_load,
     "loan_snapshot_upsert": credit_jobs.loan_snapshot_upsert,
     # conversion diagnostics
     "daily_visits": diagnostic_reports.daily_visits,
@@ -67,6 +75,7 @@ JOBS: dict[str, Job] = {
     "weekday_seasonality": diagnostic_reports.weekday_seasonality,
     "weekly_price_delivery_trend": diagnostic_reports.weekly_price_delivery_trend,
     "root_cause_report": root_cause.root_cause_report,
+    "payment_error_recovery": diagnostic_reports.payment_error_recovery,
     # A/B tests
     "ab_exposure_units": experiment_reports.exposure_units,
     "ab_lift": experiment_reports.lift,
@@ -77,6 +86,7 @@ JOBS: dict[str, Job] = {
     "ab_segments": experiment_reports.segments_platform,
     "ab_segments_user_type": experiment_reports.segments_user_type,
     "ab_guardrails": experiment_reports.guardrails,
+    "ab_revenue_test": experiment_reports.revenue_test,
     "time_to_purchase": experiment_reports.time_to_purchase,
     "time_to_purchase_approx": experiment_reports.time_to_purchase_approx,
     "ab_test_audit": experiment_reports.audit,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import credit
+from ledgerlens.operators import credit, credit_history
 from ledgerlens.plans import credit_jobs
 from ledgerlens.session import job_dir
 from ledgerlens.sources.credit_files import latest_deliveries
@@ -98,3 +98,45 @@ def portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_30plus(spark: SparkSession, folder: str) -> DataFrame:
     return credit.overdue_loans(_snapshot(spark, folder))
+
+
+def _stored_states(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The loan-state table, written once for a job that reads it several times."""
+    path = job_dir(spark, job, folder, "loan_states")
+    credit.loan_states(_files(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def delinquency_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_history.delinquency_episodes(credit.loan_states(_files(spark, folder)))
+
+
+def roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return credit_history.roll_rates(credit.loan_states(_files(spark, folder)))
+
+
+def scoring_dataset(spark: SparkSession, folder: str, observed: str = "2024-06-30") -> DataFrame:
+    """Write the scoring dataset of an observation date; return it read back."""
+    return credit_jobs.write_scoring_dataset(spark, credit.loan_states(_files(spark, folder)),
+                                             job_dir(spark, "client_scoring_dataset", folder), observed)
+
+
+def default_scores(spark: SparkSession, folder: str, learn_from: str = "2023-06-30",
+                   observed: str = "2024-06-30") -> DataFrame:
+    """Fit the default model and score every client; writes model and scores."""
+    return credit_jobs.score_defaults(spark, _stored_states(spark, folder, "client_default_scores"),
+                                      job_dir(spark, "client_default_scores", folder), learn_from, observed)
+
+
+def state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of reported loan states; return it read back."""
+    out = job_dir(spark, "loan_state_history", folder)
+    credit_history.deliveries_for_history(_files(spark, folder)).write.mode("overwrite").parquet(f"{out}/documents")
+    credit_history.history_of_documents(spark.read.parquet(f"{out}/documents")).write.mode("overwrite").parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw files of the ``credit_folder`` table."""
+    files = read_table(spark, folder, "credit_folder").withColumnRenamed("modified_at", "received_at")
+    return credit_jobs.load_credit_files(spark, files, job_dir(spark, "credit_folder_load", folder))

@@ -87,3 +87,7 @@ def gateway_error_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
     return D.late_events_report(_events(spark, folder))
+
+
+def payment_error_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return D.payment_error_recovery(_events(spark, folder))

@@ -80,3 +80,7 @@ def variant_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_ratio_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return X.sample_ratio_mismatch(_units(spark, folder), read_table(spark, folder, "experiment_plan"))
+
+
+def revenue_test(spark: SparkSession, folder: str) -> DataFrame:
+    return X.revenue_test(_units(spark, folder), read_table(spark, folder, "shop_orders"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import commerce
+from ledgerlens.operators.diagnostics import daily_visits
 from ledgerlens.sources.tables import read_table
 
 
@@ -68,3 +69,12 @@ def orphan_orders_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_rate_report(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.repeat_purchase_rate(read_table(spark, folder, "shop_users"),
                                          read_table(spark, folder, "shop_orders"))
+
+
+def cohort_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.cohort_revenue(read_table(spark, folder, "shop_users"), read_table(spark, folder, "shop_orders"))
+
+
+def traffic_source_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.traffic_source_revenue(read_table(spark, folder, "shop_orders"),
+                                           daily_visits(read_table(spark, folder, "shop_events")))

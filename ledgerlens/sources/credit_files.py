@@ -44,18 +44,19 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
     ``received_at`` (greatest content on a tie), plus ``deliveries``, the
     number of distinct delivery times of the name.
 
-    One aggregation keyed by file name; repeated identical rows collapse in
-    the map-side partial aggregate before anything is shuffled."""
-    latest = F.max(F.struct("received_at", "content"))
-    return (files.groupBy("file_name")
-            .agg(latest.alias("_l"), F.count_distinct("received_at").alias("deliveries"))
-            .select("file_name", F.col("_l.received_at").alias("received_at"),
-                    "deliveries", F.col("_l.content").alias("content")))
+    One aggregation keyed by file name, whose map-side part keeps a name's newest
+    row only. Delivery times are counted apart, over the two narrow columns: with a
+    distinct count beside it, the contents would be shuffled twice."""
+    latest = files.groupBy("file_name").agg(F.max(F.struct("received_at", "content")).alias("_l"))
+    times = files.groupBy("file_name").agg(F.count_distinct("received_at").alias("deliveries"))
+    return (latest.join(times, "file_name")
+            .select("file_name", F.col("_l.received_at").alias("received_at"), "deliveries", F.col("_l.content").alias("content")))
 
 
 def current_xml_files(files: DataFrame) -> DataFrame:
     """The delivery folder as it stands: latest version of each ``.xml`` name."""
-    return latest_deliveries(xml_names(files)).select("file_name", "received_at", "content")
+    return (xml_names(files).groupBy("file_name").agg(F.max(F.struct("received_at", "content")).alias("_l"))
+            .select("file_name", "_l.*"))
 
 
 _DECLARED = r"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']"""
@@ -84,19 +85,25 @@ def _decoded(raw: pd.Series, charset: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of client XML files (no subfolders, ``*.xml`` only,
-    case-sensitive) as deliveries.  The file name, URL-decoded, is the
-    client id; the modification time stands for the delivery time.
+def decode_files(files: DataFrame) -> DataFrame:
+    """Files whose ``content`` is bytes, as text by their declared charset. The
+    content of a file that cannot be decoded is NULL, which makes it malformed."""
+    return files.withColumn("content", F.pandas_udf(_decoded, "string")(F.col("content"), declared_charset(F.col("content"))))
+
 
-    Files are read as bytes and decoded by their declared charset; the content
-    of a file that cannot be decoded is NULL, which makes it malformed."""
+def raw_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes of a folder's XML files (no subfolders, ``*.xml`` only,
+    case-sensitive). The file name, URL-decoded, is the client id; the
+    modification time stands for the delivery time."""
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xml")
            .option("recursiveFileLookup", "false").load(folder))
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    text = F.pandas_udf(_decoded, "string")(F.col("content"), declared_charset(F.col("content")))
-    return raw.select(name.alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-                      text.alias("content"))
+    return raw.select(name.alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("received_at"), "content")
+
+
+def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of client XML files as deliveries."""
+    return decode_files(raw_xml_folder(spark, folder))
 
 
 def deals_of(content: str | None) -> list[dict] | None:

@@ -215,10 +215,10 @@ def test_older_layout_status_words_are_configurable(spark):
            '<deallife dlyear="2024" dlmonth="1" dlflstatref=" Відкрита "/>'
            '<deallife dlyear="2024" dlmonth="2" dlflstatref="закрита"/></crdeal></comp></r>')
     files = spark.createDataFrame([("ua.xml", WHEN, doc)], FILES)
-    default = [r.Loan_Status for r in C.loan_states(files, fallbacks=True).orderBy("state_pos").collect()]
-    assert default == [0, 0]
-    both = {**C.STATUS_LABELS, **C.UKRAINIAN_STATUS_LABELS}
-    rows = C.loan_states(files, fallbacks=True, status_labels=both).orderBy("state_pos").collect()
+    english = [r.Loan_Status for r in C.loan_states(files, fallbacks=True, status_labels={"closed": 2, "open": 1})
+               .orderBy("state_pos").collect()]
+    assert english == [0, 0]
+    rows = C.loan_states(files, fallbacks=True).orderBy("state_pos").collect()
     assert [(r.Loan_id, r.Report_Date.date(), r.Loan_Status) for r in rows] == [
         ("K1", dt.date(2024, 1, 31), 1), ("K1", dt.date(2024, 2, 29), 2)]
 
@@ -239,8 +239,7 @@ def test_folder_reader_decodes_declared_charsets(spark, workdir):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(data)
     docs = read_xml_folder(spark, folder)
-    labels = {**C.STATUS_LABELS, **C.UKRAINIAN_STATUS_LABELS}
-    got = sorted(map(tuple, C.loan_states(docs, fallbacks=True, status_labels=labels)
+    got = sorted(map(tuple, C.loan_states(docs, fallbacks=True)
                      .select("Client_id", "Loan_id", "Loan_Status").collect()))
     assert got == [("bom.xml", "U", 2), ("cp.xml", "K1", 2), ("wide.xml", "W", 1)]
     assert [tuple(r) for r in C.rejected_documents(docs).select("file_name", "reason").collect()] == [

@@ -68,3 +68,45 @@ def test_order_reports(spark):
     ends = spark.createDataFrame([("P", at("2025-03-10"))], "promo_code string, ends_at timestamp_ntz")
     effect = D.promotion_end_effect(orders, ends).first().asDict()
     assert (effect["orders_before"], effect["orders_after"], effect["avg_amount_before"], effect["avg_amount_after"]) == (2, 2, 15.0, 6.0)
+
+
+ORDERS = "order_id long, user_id long, order_date timestamp_ntz, amount decimal(18,2), status string"
+
+
+def test_cohort_revenue_has_every_month(spark):
+    users = spark.createDataFrame([(1, at("2024-11-30 10:00:00")), (2, at("2024-11-01")), (3, at("2025-01-05")), (4, None), (5, at("2025-03-01"))],
+                                  "user_id long, registration_date timestamp_ntz")
+    orders = spark.createDataFrame([
+        (1, 1, at("2024-11-30"), Decimal("10.00"), "completed"), (1, 1, at("2024-11-30"), Decimal("10.00"), "completed"),
+        (2, 2, at("2025-01-31"), Decimal("5.01"), " Completed"), (3, 1, at("2024-10-01"), Decimal("99.00"), "completed"),
+        (4, 3, at("2025-01-06"), None, "completed"), (5, 9, at("2025-02-01"), Decimal("1.00"), "failed")], ORDERS)
+    zero, ten, all_of_it = Decimal("0.00"), Decimal("10.00"), Decimal("15.01")
+    assert rows(C.cohort_revenue(users, orders), "cohort_month", "month_n") == {
+        ("2024-11", 0): (2, ten, ten, 5.0), ("2024-11", 1): (2, zero, ten, 5.0), ("2024-11", 2): (2, Decimal("5.01"), all_of_it, 7.505),
+        ("2024-11", 3): (2, zero, all_of_it, 7.505), ("2025-01", 0): (1, zero, zero, 0.0), ("2025-01", 1): (1, zero, zero, 0.0)}
+    assert C.cohort_revenue(users, orders.where("false")).count() == 0
+
+
+def test_traffic_source_revenue_adds_up(spark):
+    day = dt.date.fromisoformat
+    visits = spark.createDataFrame([(1, day("2025-03-01"), "email"), (1, day("2025-03-30"), "paid"), (1, day("2025-03-31"), "email"),
+                                    (1, day("2025-02-28"), "old"), (1, day("2025-04-01"), "late"), (2, day("2025-03-01"), "paid")],
+                                   "user_id long, visit_date date, traffic_source string")
+    orders = spark.createDataFrame([
+        (1, 1, at("2025-03-31 09:00:00"), Decimal("30.00"), "completed"), (2, None, at("2025-03-31"), Decimal("4.00"), "completed"),
+        (3, 2, at("2025-03-31"), Decimal("6.00"), "completed"), (4, 2, at("2025-03-31"), Decimal("6.00"), "failed"),
+        (5, 2, None, Decimal("6.00"), "completed"), (6, 2, at("2025-05-01"), Decimal("7.00"), "completed")], ORDERS)
+    assert rows(C.traffic_source_revenue(orders, visits), "month", "traffic_source") == {
+        ("2025-03", "email"): (1, Decimal("30.00"), 20.0), ("2025-03", "paid"): (1, Decimal("6.00"), 16.0),
+        ("2025-03", None): (1, Decimal("4.00"), 4.0), ("2025-05", None): (1, Decimal("7.00"), 7.0)}
+
+
+def test_payment_error_recovery(spark):
+    made = [(1, "s", "10:00:00", "add_to_cart", None, 5.0), (2, "s", "10:01:00", "add_to_cart", None, 7.0), (3, "s", "10:01:00", "add_to_cart", None, 8.0),
+            (4, "s", "10:02:00", "error", "g1", None), (4, "s", "10:02:00", "error", "g1", None), (5, "s", "10:02:00", "purchase", "g1", 8.0),
+            (6, "s", "10:03:00", "error", "g1", None), (7, "s", "10:03:00", "add_to_cart", None, 99.0),
+            (8, "t", "10:00:00", "error", None, None), (9, "t", "10:00:01", "purchase", "g2", 3.0), (10, "u", "10:00:00", "error", "g1", None)]
+    events = spark.createDataFrame([(i, s, at(f"2025-03-09 {t}"), kind, g, v) for i, s, t, kind, g, v in made],
+                                   "event_id long, session_id string, event_time timestamp_ntz, event_type string, gateway string, value double")
+    monday = dt.date(2025, 3, 3)
+    assert rows(D.payment_error_recovery(events), "week_start", "gateway") == {(monday, "g1"): (2, 0, 0.0, 8.0), (monday, None): (1, 1, 1.0, 0.0)}

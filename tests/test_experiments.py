@@ -2,7 +2,8 @@
 
 import datetime as dt
 import math
-from statistics import NormalDist, median
+from decimal import Decimal
+from statistics import NormalDist, mean, median, variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,64 @@ def test_sample_ratio_mismatch_by_hand(spark):
     for freedom, x in ((3, 7.8147279), (4, 9.4877290), (5, 11.0704977), (6, 12.5915872)):
         (r,) = spark.range(1).select(X.chi_square_p_value(F.lit(x), freedom)).collect()
         assert r[0] == pytest.approx(0.05, abs=1e-7)
+
+
+def _revenue_units(spark, spent):
+    """Units exposed on 10 March and their completed orders: (variant, earlier amounts, later amounts) each."""
+    start = dt.datetime(2025, 3, 10)
+    units = [("e", i, v, start, None, "control") for i, (v, _, _) in enumerate(spent)]
+    orders = [(i, start + dt.timedelta(days=d), Decimal(a), " Completed") for i, (_, x, y) in enumerate(spent)
+              for d, amounts in ((-5, x), (3, y)) for a in amounts]
+    return (spark.createDataFrame(units, "experiment_id string, user_id long, variant string, first_exposed_at timestamp_ntz, "
+                                         "ended_at timestamp_ntz, control_variant string"),
+            spark.createDataFrame([(n, *o) for n, o in enumerate(orders)] + [(900, 0, start, Decimal(500), "failed")],
+                                  "order_id long, user_id long, order_date timestamp_ntz, amount decimal(18,2), status string"))
+
+
+def test_revenue_test_against_a_direct_computation(spark):
+    spent = [("control", ["10.00"], ["12.50"]), ("control", [], []), ("control", ["4.00", "5.00"], ["8.25", "1.00"]), ("control", ["1.00"], []),
+             ("new", ["20.00"], ["31.00"]), ("new", [], ["2.00"]), ("new", ["7.00"], ["9.99"])]
+    r = X.revenue_test(*_revenue_units(spark, spent)).first()
+    x, y = ([sum(map(float, s[i])) for s in spent] for i in (1, 2))
+    mx, my = mean(x), mean(y)
+    theta = sum((a - mx) * (b - my) for a, b in zip(x, y)) / sum((a - mx) ** 2 for a in x)
+    assert (r.variant, r.n0, r.n1) == ("new", 4, 3) and math.isclose(r.theta, theta)
+    for values, got in ((y, (r.diff, r.se, r.p_value)), ([b - theta * a for a, b in zip(x, y)], (r.adj_diff, r.adj_se, r.adj_p_value))):
+        diff = mean(values[4:]) - mean(values[:4])
+        se = math.sqrt(variance(values[:4]) / 4 + variance(values[4:]) / 3)
+        assert all(math.isclose(a, b, abs_tol=1e-7) for a, b in zip(got, (diff, se, 2 * (1 - NormalDist().cdf(abs(diff / se))))))
+    assert r.adj_se < r.se
+
+
+def test_revenue_test_without_comparison(spark):
+    r = X.revenue_test(*_revenue_units(spark, [("control", [], ["3.00"]), ("new", [], ["5.00"]), ("new", [], ["5.00"])])).first()
+    assert (r.diff, r.se, r.p_value, r.theta, r.adj_diff) == (2.0, None, None, 0.0, 2.0)
+    r = X.revenue_test(*_revenue_units(spark, [("new", [], ["5.00"]), ("new", ["1.00"], ["5.00"])])).first()
+    assert (r.n0, r.n1, r.diff, r.se, r.p_value, r.theta) == (0, 2, None, None, None, 0.0)
+    same = X.revenue_test(*_revenue_units(spark, [(v, [], ["5.00"]) for v in ("control", "control", "new", "new")])).first()
+    assert (same.diff, same.se, same.p_value) == (0.0, 0.0, None)
+
+
+def test_a_busy_user_is_split_over_tasks(spark, workdir):
+    """One made-up user has nearly all orders; the join that meets them must be a split one."""
+    start = dt.datetime(2025, 3, 10)
+    spark.range(20).select(F.lit("e").alias("experiment_id"), F.col("id").alias("user_id"), F.lit("new").alias("variant"),
+                           F.lit(start).cast("timestamp_ntz").alias("first_exposed_at"), F.lit(None).cast("timestamp_ntz").alias("ended_at"),
+                           F.lit("control").alias("control_variant")).write.parquet(f"{workdir}/units")
+    spark.range(400000).select(F.col("id").alias("order_id"), F.when(F.col("id") % 50 > 0, 1).otherwise(F.col("id") % 20).alias("user_id"),
+                               F.lit(start).cast("timestamp_ntz").alias("order_date"), F.lit(1).cast("decimal(18,2)").alias("amount"),
+                               F.lit("completed").alias("status")).write.parquet(f"{workdir}/orders")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        result = X.guardrails(*(spark.read.parquet(f"{workdir}/{t}") for t in ("units", "orders")))
+        assert result.collect()[0].orders == 400000
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan and "skew=true" in plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import tag_benchmark_items
 from ledgerlens.llm.exact_duplicates import exact_duplicates
+from ledgerlens.llm.importance import draw_documents
 from ledgerlens.llm.language_model import score_texts
+from ledgerlens.llm.lexical_search import best_matches
 from ledgerlens.llm.licenses import NOTICES, WORDINGS, find_licenses
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.quality import score_quality
 from ledgerlens.llm.repeated_text import remove_repeated_text
 from ledgerlens.llm.sharding import shard_documents, text_or_empty
+from ledgerlens.llm.toxicity import score_toxicity
 from ledgerlens.sources.tables import read_table, table_path
 
 QUALITY_THRESHOLD = 0.3  # documents that score less are rejected
+TOXICITY_THRESHOLD = 0.7
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +84,23 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents carry the notice of which license."""
     templates = spark.createDataFrame([*NOTICES.items(), *WORDINGS], "license string, text string")
     return find_licenses(read_table(spark, folder, "documents"), templates)
+
+
+def benchmark_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item by weighted words."""
+    return best_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws the twentieth of all longer documents that is distributed most like the benchmark."""
+    drawn = draw_documents(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside a fixed third of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))

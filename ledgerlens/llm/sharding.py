@@ -91,7 +91,7 @@ def shard_documents(documents: DataFrame, shards: int = 40, id_column: str = "do
     shard = F.lit(0)
     for cut in cuts:
         shard = shard + (_unit(text_column) >= cut).cast("int")
-    cell, start = (_free_name(documents, n) for n in ("cell", "start"))
+    cell, start = (free_name(documents, n) for n in ("cell", "start"))
     placed = (documents.withColumns({"size": size, "shard": shard, "slot": F.lit(None).cast("long")})
               .withColumn(cell, F.pmod(F.xxhash64(F.col(id_column)), F.lit(CELLS))))
     starts = (placed.groupBy("shard", cell).count()  # at most CELLS rows a shard
@@ -107,7 +107,7 @@ def _order_key(text: str) -> Column:
     return F.xxhash64(text_or_empty(text))
 
 
-def _free_name(df: DataFrame, name: str) -> str:
+def free_name(df: DataFrame, name: str) -> str:
     while name in df.columns:
         name += "_"
     return name

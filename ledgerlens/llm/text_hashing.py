@@ -23,6 +23,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: All ASCII characters but letters and digits.
+IS_SYMBOL = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 class Block(NamedTuple):
@@ -58,6 +60,27 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int
         at = stop
 
 
+def text_pieces(texts: pa.Array, separator: np.ndarray, block_bytes: int = 1 << 20) -> Iterator[Block]:
+    """Like :func:`text_blocks`, but a text longer than a block comes in several pieces,
+    cut after separators: blocks of one text with the same ``first``. Only a word
+    longer than a block makes a longer piece."""
+    for block in text_blocks(texts, block_bytes):
+        at, size = 0, len(block.data)
+        if size <= block_bytes:
+            yield block
+            continue
+        while at < size:
+            stop = min(at + block_bytes, size)
+            cuts = np.flatnonzero(separator[block.data[at:stop]])
+            while not len(cuts) and stop < size:
+                ahead = min(stop + block_bytes, size)
+                cuts = np.flatnonzero(separator[block.data[stop:ahead]])[:1] + stop - at
+                stop = ahead
+            stop = at + int(cuts[-1]) + 1 if len(cuts) and stop < size else stop
+            yield Block(block.first, block.data[at:stop], np.array([0, stop - at]))
+            at = stop
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -83,13 +106,13 @@ def running_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, inverse
 
 
-def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(begins, ends, first word of each text) of all maximal runs without white space.
+def word_bounds(block: Block, separator: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(begins, ends, first word of each text) of all maximal runs without separators.
 
-    White space is the ASCII set: space, tab, line feed, vertical tab, form feed,
-    carriage return. A word never crosses from one text into the next."""
+    These are by default the ASCII white space: space, tab, line feed, vertical tab, form
+    feed, carriage return. A word never crosses from one text into the next."""
     inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[block.data]
+    inside[1:-1] = ~separator[block.data]
     begin = inside[1:] & ~inside[:-1]
     stop = inside[:-1] & ~inside[1:]
     cuts = block.starts[1:-1]
@@ -100,13 +123,26 @@ def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, ends, np.searchsorted(begins, block.starts)
 
 
-def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(block: Block, separator: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word with A-Z lower-cased, first word of each text)."""
-    begins, ends, first = word_bounds(block)
+    begins, ends, first = word_bounds(block, separator)
     sums, inverse = running_hash(LOWER[block.data])
     return mix((sums[ends] - sums[begins]) * inverse[begins]), first
 
 
+def joined_words(block: Block, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(data, begins, ends, first word of each text): the words with A-Z lower-cased, one
+    space before, between and after them."""
+    begins, ends, first = word_bounds(block, separator)
+    sizes = ends - begins + 1
+    after = np.cumsum(sizes)
+    source = np.arange(after[-1] if len(after) else 0) + np.repeat(begins - after + sizes, sizes)
+    data = np.full(len(source) + 1, 32, np.uint8)
+    data[1:] = LOWER[block.data[np.minimum(source, len(block.data) - 1)]]
+    data[after] = 32
+    return data, after - sizes + 1, after, first
+
+
 def distinct_shingles(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(sorted distinct shingle hashes of each text, first shingle of each text).
 

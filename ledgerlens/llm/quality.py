@@ -8,6 +8,7 @@ blocked matrix products, and its nearest ones vote with their cosine similarity.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import stored
-from ledgerlens.llm.text_hashing import Block, text_blocks, word_hashes
+from ledgerlens.llm.text_hashing import IS_SPACE, Block, text_pieces, word_hashes
 
 MAX_LABELLED = 4096  # labelled documents the model keeps; bounds what is collected and broadcast
 LATENT = 64
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 256
+_BLOCK_BYTES = 1 << 18
 
 #: Character classes: a-z; all of A-Z; digits; space; other control characters;
 #: every other ASCII character; bytes that begin, and that continue, other characters.
-_CLASS = np.zeros(256, np.int64)
+_CLASS = np.zeros(256, np.int32)
 _CLASS[97:123] = np.arange(26)
 _CLASS[65:91] = 26
 _CLASS[48:58] = 27
@@ -47,23 +49,39 @@ class Model(NamedTuple):
     labels: np.ndarray
 
 
-def term_counts(block: Block) -> np.ndarray:
-    """Texts x terms: pairs of neighbouring character classes, and the percentage of
-    words that repeat the word before them, lower where words are few."""
+def _pair_and_word_counts(block: Block, last_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(texts x terms: pairs of neighbouring character classes, and words that repeat the
+    word before them; number of words of each text; last word). ``last_word`` stands
+    before a block that goes on with a text."""
     n = len(block.starts) - 1
-    out = np.zeros((n, TERMS), np.float32)
-    sizes = np.diff(block.starts)
-    text_of = np.repeat(np.arange(n), sizes)
+    text_of = np.repeat(np.arange(n, dtype=np.int32), np.diff(block.starts))
     cls = _CLASS[block.data]
-    inside = text_of[1:] == text_of[:-1]
     pairs = text_of[1:] * TERMS + cls[:-1] * _CLASSES + cls[1:]
-    out += np.bincount(pairs[inside], minlength=n * TERMS).reshape(n, TERMS)
+    out = np.bincount(pairs[text_of[1:] == text_of[:-1]], minlength=n * TERMS).reshape(n, TERMS)
     words, first = word_hashes(block)
     word_of = np.repeat(np.arange(n), np.diff(first))
+    before = np.concatenate([last_word, words])[-len(words) - 1:]
     repeated = np.zeros(len(words), bool)
-    repeated[1:] = (words[1:] == words[:-1]) & (word_of[1:] == word_of[:-1])
-    out[:, _REPEATED] = 100 * np.bincount(word_of[repeated], minlength=n) / (np.diff(first) + 10)
-    return out
+    repeated[len(words) + 1 - len(before):] = before[1:] == before[:-1]
+    repeated[1:] &= word_of[1:] == word_of[:-1]
+    out[:, _REPEATED] = np.bincount(word_of[repeated], minlength=n)
+    return out, np.diff(first), before[-1:]
+
+
+def term_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """(first text, texts x terms) block by block: pairs of neighbouring character classes,
+    and the percentage of words that repeat the word before them, lower where words are
+    few. A text longer than a block is counted in pieces that add up to the same."""
+    for first, pieces in groupby(text_pieces(texts, IS_SPACE, _BLOCK_BYTES, _BLOCK_ROWS), lambda block: block.first):
+        counts, words, last_word, last_byte = 0, 0, np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+        for block in pieces:
+            data = np.concatenate([last_byte, block.data]) if len(last_byte) else block.data
+            more, more_words, last_word = _pair_and_word_counts(
+                block._replace(data=data, starts=np.array([0, len(data)])) if len(last_byte) else block, last_word)
+            counts, words, last_byte = counts + more, words + more_words, block.data[-1:]
+        out = counts.astype(np.float32)
+        out[:, _REPEATED] = 100 * counts[:, _REPEATED] / (words + 10)
+        yield first, out
 
 
 def _unit_rows(x: np.ndarray) -> np.ndarray:
@@ -103,14 +121,24 @@ def vote(model: Model, counts: np.ndarray, neighbours: int) -> np.ndarray:
     return np.where(total > 0, share, model.labels.mean())
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Places and values of the terms that occur, which few of all do."""
+    some = np.flatnonzero(counts)
+    return some.astype(np.uint16).tobytes() + counts[some].astype(np.float32).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = len(packed) // 6
+    counts = np.zeros(TERMS, np.float32)
+    counts[np.frombuffer(packed[:2 * n], np.uint16)] = np.frombuffer(packed[2 * n:], np.float32)
+    return counts
+
+
 def _counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch.column("text"), block_rows=_BLOCK_ROWS):
-            counts = term_counts(block)
+        for first, counts in term_counts(batch.column("text")):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(block.first, len(counts)),
-                 pa.array([np.minimum(c, 65535).astype(np.uint16).tobytes() for c in counts], pa.binary())],
-                ["label", "counts"])
+                [batch.column("label").slice(first, len(counts)), pa.array([_packed(c) for c in counts], pa.binary())], ["label", "counts"])
 
 
 def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model | None:
@@ -123,19 +151,17 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
             .mapInArrow(_counts_of, "label int, counts binary").toArrow())
     if not rows.num_rows:
         return None
-    counts = np.stack([np.frombuffer(c.as_buffer(), np.uint16) for c in rows["counts"]])
-    return fit(counts.astype(np.float32), rows["label"].to_numpy())
+    return fit(np.stack([_unpacked(c.as_py()) for c in rows["counts"]]), rows["label"].to_numpy())
 
 
 def _scorer(shared, neighbours: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column("text"), block_rows=_BLOCK_ROWS):
-                rows = len(block.starts) - 1
-                scores = np.full(rows, 0.5) if model is None else vote(model, term_counts(block), neighbours)
-                kept = [batch.column(i).slice(block.first, rows) for i in range(batch.num_columns)]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(scores)], [*batch.schema.names, "score"])
+            scores = np.full(batch.num_rows, 0.5)
+            for first, counts in term_counts(batch.column("text")) if model else ():
+                scores[first:first + len(counts)] = vote(model, counts, neighbours)
+            yield batch.append_column("score", pa.array(scores))
     return run
 
 

@@ -60,11 +60,11 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int
         at = stop
 
 
-def text_pieces(texts: pa.Array, separator: np.ndarray, block_bytes: int = 1 << 20) -> Iterator[Block]:
+def text_pieces(texts: pa.Array, separator: np.ndarray, block_bytes: int = 1 << 20, block_rows: int = BLOCK_ROWS) -> Iterator[Block]:
     """Like :func:`text_blocks`, but a text longer than a block comes in several pieces,
     cut after separators: blocks of one text with the same ``first``. Only a word
     longer than a block makes a longer piece."""
-    for block in text_blocks(texts, block_bytes):
+    for block in text_blocks(texts, block_bytes, block_rows):
         at, size = 0, len(block.data)
         if size <= block_bytes:
             yield block

@@ -94,6 +94,34 @@ def format_replies(messages: DataFrame, branches: int | None = None) -> DataFram
                     F.array_join(parts, "").alias("formatted"), spans.alias("loss_spans")))
 
 
+def best_branches(messages: DataFrame) -> DataFrame:
+    """The plain transcript of every reply tree's best branch: root_id, leaf_id, messages, transcript.
+
+    ``messages`` has message_id, parent_id (null for a root), role, text and score. From
+    the root on, the branch takes the reply with the highest score each time (null ranks
+    lowest, ties go to the smallest id) until there is none. A transcript has a line
+    ``role: text`` per message, texts unchanged, null as empty.
+
+    Of repeated ids one row counts. Messages that no root leads to, because a parent is
+    missing or replies run in a circle, are left out; an empty table gives an empty
+    result. Replies are ranked by a grouped maximum, which is combined before the shuffle,
+    so a message may have any number of them; with only the best reply of each message
+    left, the paths together are no longer than the table."""
+    rows = messages.dropDuplicates(["message_id"])
+    best = (rows.where("parent_id is not null and parent_id <> message_id").groupBy("parent_id")
+            .agg(F.max_by("message_id", F.struct(F.col("score").isNotNull(), "score", -F.col("message_id"))).alias("node"))
+            .withColumnRenamed("parent_id", "parent"))
+    links = stored(rows.select(F.col("message_id").alias("node"), F.col("parent_id").isNull().alias("root")).join(best, "node", "left"), "best_replies")
+    paths = reply_paths(links.select("node", "parent"))
+    lines = rows.select(F.col("message_id").alias("node"), F.concat(
+        F.coalesce("role", F.lit("")), F.lit(": "), F.coalesce("text", F.lit("")), F.lit("\n")).alias("line"))
+    turns = F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("place"), "node", "root", "line")))
+    return (paths.join(links.select("node", "root"), "node").join(lines, "node").groupBy("leaf").agg(turns.alias("turns"))
+            .where(F.col("turns")[0]["root"])
+            .select(F.col("turns")[0]["node"].alias("root_id"), F.col("leaf").alias("leaf_id"), F.size("turns").cast("long").alias("messages"),
+                    F.array_join(F.col("turns.line"), "").alias("transcript")))
+
+
 def read_turns(formatted: Column) -> Column:
     """The (role, text) turns of a transcript, as they were before formatting."""
     marked = F.split(formatted, r"<\|im_start\|>")

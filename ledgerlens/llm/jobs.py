@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.chat_format import best_branches
 from ledgerlens.llm.decontamination import tag_benchmark_items
 from ledgerlens.llm.exact_duplicates import exact_duplicates
 from ledgerlens.llm.importance import draw_documents
@@ -104,3 +105,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def reply_tree_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The transcript of the best branch of every reply tree."""
+    return best_branches(read_table(spark, folder, "reply_messages"))

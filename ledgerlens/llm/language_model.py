@@ -26,23 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import stored
-from ledgerlens.llm.text_hashing import LOWER, Block, text_blocks, word_bounds, word_hashes
+from ledgerlens.llm.text_hashing import LOWER, Block, mix, running_hash, text_blocks, word_bounds, word_hashes
 
 FREQUENT_WORDS = 1 << 17  # most word counts that are broadcast
-CONTEXT, STRIDE = 32, 26  # a window's inputs, and how many new ones each further window scores
+CONTEXT, STRIDE = 16, 14  # a window's inputs, and how many new ones each further window scores
 WIDTH = 16
 SINGLE = 112  # frequent subwords, of each kind, with a class of their own
 SHARED = 16  # classes, of each kind, that the other subwords share by frequency
 HALF = SINGLE + SHARED  # classes from here on begin a word
 CLASSES = 2 * HALF
 START = CLASSES  # input before a text's first subword
-ROUNDS, BATCH, RATE = 3, 32, 0.02
+ROUNDS, BATCH, RATE = 3, 128, 0.03
+UNSEEN = 0.5  # occurrences allowed for a subword that training never met
 _BLOCK_BYTES = 1 << 20
+_BLOCK_SUBWORDS = 1 << 18
 #: The split pattern that belongs to the vocabulary's merge ranks.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SHAPES = {"embed": (CLASSES + 1, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
            "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,), "side": (WIDTH,), "odds": (1,)}
-_SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
+_ENDS = np.cumsum([int(np.prod(s)) for s in _SHAPES.values()]).tolist()
+_SIZE = _ENDS[-1]
+_VIEWS = [(name, a, b, shape) for (name, shape), a, b in zip(_SHAPES.items(), [0, *_ENDS], _ENDS)]
+_LARGEST = np.float32(60)  # of a logit: its exponential and their sum stay finite
 _HIDDEN = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
 
 _encodings: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
@@ -82,10 +87,11 @@ class Subwords(NamedTuple):
     class_of: np.ndarray
     within: np.ndarray  # log10 probability of a subword in its class
     class_count: np.ndarray
+    class_seen: np.ndarray  # the same without the allowance for subwords never seen
 
 
 def subword_classes(counts: np.ndarray, begins: np.ndarray) -> Subwords:
-    weight = counts + 0.5
+    weight = counts + UNSEEN
     class_of = np.zeros(len(counts), np.int64)
     for kind in (0, 1):
         ids = np.flatnonzero(begins == bool(kind))
@@ -95,35 +101,30 @@ def subword_classes(counts: np.ndarray, begins: np.ndarray) -> Subwords:
         place[SINGLE:] = SINGLE + np.minimum(rest / max(rest[-1], 1) * SHARED, SHARED - 1).astype(np.int64) if len(rest) else 0
         class_of[ids] = place + kind * (SINGLE + SHARED)
     share = np.bincount(class_of, weight, CLASSES)
-    return Subwords(class_of, np.log10(weight / share[class_of]), share)
+    return Subwords(class_of, np.log10(weight / share[class_of]), share, np.bincount(class_of, counts, CLASSES))
 
 
 def parts(flat: np.ndarray) -> dict[str, np.ndarray]:
     """Named views of the weights, which are kept as one flat array."""
-    out, at = {}, 0
-    for name, shape in _SHAPES.items():
-        size = int(np.prod(shape))
-        out[name] = flat[at:at + size].reshape(shape)
-        at += size
-    return out
+    return {name: flat[a:b].reshape(shape) for name, a, b, shape in _VIEWS}
 
 
 def first_weights(subwords: Subwords) -> np.ndarray:
     flat = (np.random.default_rng(8).standard_normal(_SIZE) * 0.1).astype(np.float32)
     p, count = parts(flat), subwords.class_count
-    p["bias"][:] = np.log(count + 1e-3) - np.log(count.sum() + 1)
+    p["bias"][:] = np.log(subwords.class_seen + 0.1) - np.log(count.sum() + 1)
     p["odds"][:] = np.log((count[HALF:].sum() + 1) / (count[:HALF].sum() + 1))
     return flat
 
 
 def attend(p: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked attention over windows of input classes; the last item is the state after each input."""
-    x = p["embed"][inputs] + p["place"]
+    x = np.take(p["embed"], inputs, axis=0) + p["place"]
     q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
     a = q @ k.transpose(0, 2, 1)
     a *= np.float32(WIDTH ** -0.5)
     a += _HIDDEN
-    a -= a.max(axis=2, keepdims=True)
+    np.minimum(a, _LARGEST, out=a)
     np.exp(a, out=a)
     a /= a.sum(axis=2, keepdims=True)
     return x, q, k, v, a, x + a @ v
@@ -152,7 +153,7 @@ def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
         at, own = (np.arange(len(rows)), goal[rows] - kind * HALF), state[rows]
         z = own @ p["out"][:, half]
         z += p["bias"][half]
-        z -= z.max(axis=1, keepdims=True)
+        np.minimum(z, _LARGEST, out=z)
         np.exp(z, out=z)
         z /= z.sum(axis=1, keepdims=True)
         loss -= float(np.log(np.maximum(z[at] * (side if kind else 1 - side)[rows], 1e-12)).sum()) / count
@@ -160,17 +161,20 @@ def gradient(p: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
         z /= x.dtype.type(count)
         g["out"][:, half] = own.T @ z
         g["bias"][half] = z.sum(axis=0)
-        dh[rows] += z @ p["out"][:, half].T
+        dh[rows] += z @ np.ascontiguousarray(p["out"][:, half].T)
     dh = dh.reshape(h.shape)
     da = dh @ v.transpose(0, 2, 1)
     dv = a.transpose(0, 2, 1) @ dh
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
     dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+    dx = dh.copy().reshape(-1, WIDTH)
     for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name][:] = x.reshape(-1, WIDTH).T @ d.reshape(-1, WIDTH)
-    dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-    g["place"][:] = dx.sum(axis=0)
-    np.add.at(g["embed"], inputs, dx)
+        d = d.reshape(-1, WIDTH)
+        g[name][:] = x.reshape(-1, WIDTH).T @ d
+        dx += d @ np.ascontiguousarray(p[name].T)
+    g["place"][:] = dx.reshape(dh.shape).sum(axis=0)
+    for i in range(WIDTH):
+        g["embed"][:, i] = np.bincount(inputs.reshape(-1), dx[:, i], CLASSES + 1)
     return loss, flat
 
 
@@ -203,8 +207,8 @@ def follow(p: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray) ->
     halves = [np.ascontiguousarray(out_layer[:, :HALF]), np.ascontiguousarray(out_layer[:, HALF:])]
     side = np.append(p["side"], p["odds"])
     padded = np.append(classes, START)
-    for at in range(0, len(text), 128):
-        t, b = text[at:at + 128, None], begin[at:at + 128, None]
+    for at in range(0, len(text), 256):
+        t, b = text[at:at + 256, None], begin[at:at + 256, None]
         place = b + np.arange(CONTEXT)
         inside = place < lengths[t]
         inputs = np.where(inside & (place > 0), padded[np.where(inside, first[t] + place - 1, -1)], START)
@@ -221,6 +225,7 @@ def follow(p: dict[str, np.ndarray], classes: np.ndarray, first: np.ndarray) ->
             mine = (goal >= HALF) == bool(kind)
             rows, column = real[mine], goal[mine] - kind * HALF
             z = state[rows] @ layer
+            np.minimum(z, _LARGEST, out=z)
             chosen = z[np.arange(len(rows)), column]
             np.exp(z, out=z)
             log = chosen - np.log(z.sum(axis=1)) - np.log1p(np.exp(odds[rows] * (1 - 2 * kind)))
@@ -237,6 +242,7 @@ class Model(NamedTuple):
     distinct: int
     ends: int
     new_word: float
+    end: float  # probability that a text ends rather than goes on
 
 
 def spelled_words(model: Model, ids: np.ndarray, begin: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,79 +256,113 @@ def spelled_words(model: Model, ids: np.ndarray, begin: np.ndarray, first: np.nd
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     stop = np.append(begin[1:], len(ids))
     spelled = np.add.reduceat(known + model.subwords.within[ids], begin) - word[begin + text] + word[stop + text]
-    return spelled, known[begin] - word[begin + text] - np.log10(model.subwords.class_count[classes[begin]])
+    return spelled, known[begin] - word[begin + text] - np.log10(np.maximum(model.subwords.class_seen[classes[begin]], 1))
 
 
-def _count(path: str, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of words (by hash) and subwords (by id) in one part of the training texts."""
+class Texts(NamedTuple):
+    """Encoded texts laid end to end, with their words."""
+    first_row: int
+    ids: np.ndarray
+    cuts: np.ndarray  # first subword of each text, and the end
+    begin: np.ndarray  # first subword of each word
+    first: np.ndarray  # first word of each text, and the end
+
+
+def _encode(path: str, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every text's subword ids, as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, begins = encoding(path, ranks.value)
-        subwords = np.zeros(len(begins), np.int64)
+        kind = _id_type(begins)
         for batch in batches:
             for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                hashes, _, ids, _ = spell(block, encoder, begins)
-                subwords += np.bincount(ids, minlength=len(begins))
-                words, counts = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(words), bool)), pa.array(words.view(np.int64)),
-                                                  pa.array(counts)], ["whole", "key", "n"])
-        used = np.flatnonzero(subwords)
-        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(used), bool)), pa.array(used), pa.array(subwords[used])],
-                                         ["whole", "key", "n"])
+                _, first, ids, begin = spell(block, encoder, begins)
+                data, cuts = ids.astype(kind).tobytes(), (np.append(begin, len(ids))[first] * kind.itemsize).tolist()
+                others = [batch.column(c).slice(block.first, len(first) - 1) for c in ("id", "learn")]
+                yield pa.RecordBatch.from_arrays([*others, pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                                                 ["id", "learn", "ids"])
     return run
 
 
-def _classes(path: str, ranks, class_of) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The classes of all subwords of every training text, a byte each."""
+def _id_type(begins: np.ndarray) -> np.dtype:
+    return np.dtype(np.uint16 if len(begins) <= 1 << 16 else np.uint32)
+
+
+def encoded_texts(column: pa.Array, begins: np.ndarray) -> Iterator[Texts]:
+    """The texts of an ids column in blocks of bounded size; a longer text is one of its own."""
+    kind = _id_type(begins)
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+    ids = np.frombuffer(data, kind) if data is not None and data.size else np.zeros(0, kind)
+    at = 0
+    while at < len(column):
+        stop = max(int(np.searchsorted(ends, ends[at] + _BLOCK_SUBWORDS, side="right")) - 1, at + 1)
+        part, cuts = ids[ends[at]:ends[stop]], ends[at:stop + 1] - ends[at]
+        begin = np.flatnonzero(begins[part])
+        yield Texts(at, part, cuts, begin, np.searchsorted(begin, cuts))
+        at = stop
+
+
+def word_keys(texts: Texts) -> np.ndarray:
+    """A hash of every word. Words differ exactly where their subwords do."""
+    sums, inverse = running_hash(texts.ids)
+    stop = np.append(texts.begin[1:], len(texts.ids))
+    return mix((sums[stop] - sums[texts.begin]) * inverse[texts.begin]) if len(texts.begin) else np.zeros(0, np.uint64)
+
+
+def _count(begins) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of words (by hash) and subwords (by id) in one part of the training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, begins = encoding(path, ranks.value)
+        subwords = np.zeros(len(begins.value), np.int64)
         for batch in batches:
-            for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                _, first, ids, begin = spell(block, encoder, begins)
-                data = class_of.value[ids].astype(np.uint8).tobytes()
-                cuts = np.append(begin, len(ids))[first].tolist()
-                yield pa.RecordBatch.from_arrays([pa.array([data[a:b] for a, b in zip(cuts, cuts[1:]) if b > a], pa.binary())],
-                                                 ["classes"])
+            for texts in encoded_texts(batch.column("ids"), begins.value):
+                subwords += np.bincount(texts.ids, minlength=len(subwords))
+                words, counts = np.unique(word_keys(texts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(words), bool)), pa.array(words.view(np.int64)),
+                                                  pa.array(counts)], ["whole", "key", "n"])
+        used = np.flatnonzero(subwords)
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(used), bool)), pa.array(used), pa.array(subwords[used])],
+                                         ["whole", "key", "n"])
     return run
 
 
-def sequences(texts: pa.Array) -> np.ndarray:
+def sequences(classes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Rows of CONTEXT classes that hold every text from its start to its end, the last row padded with -1."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    lengths = np.diff(offsets)
+    lengths = np.diff(cuts)
     rows = -(-lengths // CONTEXT)
     before = np.cumsum(rows) - rows
     out = np.full(int(rows.sum()) * CONTEXT, -1, np.int16)
-    place = np.arange(lengths.sum()) + np.repeat(before * CONTEXT - (offsets[:-1] - offsets[0]), lengths)
-    if len(place):
-        out[place] = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    out[np.arange(len(classes)) + np.repeat(before * CONTEXT - cuts[:-1], lengths)] = classes
     return out.reshape(-1, CONTEXT)
 
 
-def _train(shared, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _train(shared, begins, class_of, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = shared.value
         seen = passed = 0
         for batch in batches:
-            rows = sequences(batch.column("classes"))
-            mine = rows[(turn - passed) % ROUNDS::ROUNDS]
-            passed += len(rows)
-            if len(mine):
-                flat = train_on(flat, mine)
-                seen += len(mine)
+            for texts in encoded_texts(batch.column("ids"), begins.value):
+                rows = sequences(class_of.value[texts.ids], texts.cuts)
+                mine = rows[(turn - passed) % ROUNDS::ROUNDS]
+                passed += len(rows)
+                if len(mine):
+                    flat = train_on(flat, mine)
+                    seen += len(mine)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(_SIZE)), pa.array(flat.astype(np.float64) * seen),
                                               pa.array(np.full(_SIZE, float(seen)))], ["i", "value", "seen"])
     return run
 
 
-def train_attention(texts: DataFrame, subwords: Subwords) -> np.ndarray:
-    """Weights after one pass over all ``texts`` (classes).
+def train_attention(texts: DataFrame, begins, subwords: Subwords) -> np.ndarray:
+    """Weights after one pass over all ``texts`` (ids).
 
     The texts' sequences are dealt to ``ROUNDS`` rounds. In each, every task trains on
     its own, and the weights are averaged."""
-    spark, flat = texts.sparkSession, first_weights(subwords)
+    context, flat = texts.sparkSession.sparkContext, first_weights(subwords)
+    class_of = context.broadcast(subwords.class_of)
     for turn in range(ROUNDS):
-        rows = (texts.mapInArrow(_train(spark.sparkContext.broadcast(flat), turn), "i long, value double, seen double")
+        rows = (texts.mapInArrow(_train(context.broadcast(flat), begins, class_of, turn), "i long, value double, seen double")
                 .groupBy("i").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
         if rows.num_rows:
             flat = flat.copy()
@@ -330,38 +370,44 @@ def train_attention(texts: DataFrame, subwords: Subwords) -> np.ndarray:
     return flat
 
 
-def _score(path: str, ranks, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _log_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """log10 of the sum of two numbers given by their log10."""
+    return np.logaddexp(a * np.log(10), b * np.log(10)) / np.log(10)
+
+
+def _score(begins, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row per text with the sums over its frequent words, and a row per other word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, begins = encoding(path, ranks.value)
         model = shared.value
         base_of = model.total + 0.1 * (model.distinct + 1)
-        end = [np.log10((model.ends + 0.1) / base_of), np.log10(max((1 - model.new_word) * model.ends / max(model.total, 1), 1e-12))]
+        base_end = np.log10((model.ends + 0.1) / base_of)
+        whole, new = np.log10(max(1 - model.new_word, 1e-12)), np.log10(model.new_word)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in text_blocks(batch.column("text"), _BLOCK_BYTES):
-                hashes, first, ids, begin = spell(block, encoder, begins)
-                spelled, each = spelled_words(model, ids, begin, first)
+            for block in encoded_texts(batch.column("ids"), begins.value):
+                hashes, first = word_keys(block), block.first
+                spelled, each = spelled_words(model, block.ids, block.begin, first)
                 texts = len(first) - 1
                 text = np.repeat(np.arange(texts), np.diff(first))
                 at = np.minimum(np.searchsorted(model.words, hashes), max(len(model.words) - 1, 0))
                 frequent = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), bool)
                 count = model.counts[at[frequent]]
                 base = np.log10((count + 0.1) / base_of)
-                score = np.log10((1 - model.new_word) * count * 10.0 ** each[frequent]
-                                 + model.new_word * 10.0 ** np.maximum(spelled[frequent], -300))
+                score = _log_sum(whole + np.log10(count) + each[frequent], new + spelled[frequent])
                 sums = [np.bincount(text[frequent], v, texts) for v in (np.ones(len(count)), base, score)]
+                # every word comes after the decision that the text goes on
+                length = np.log10(1 - model.end) * np.diff(first) + np.log10(model.end)
                 keys = row + np.arange(texts)
                 row += texts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), batch.column("id").slice(block.first, texts), pa.array(keys), pa.array(np.diff(first) + 1),
-                     pa.array(sums[0].astype(np.int64) + int(model.ends > 0)), pa.array(sums[1] + end[0]), pa.array(sums[2] + end[1])],
+                    [pa.array(keys), batch.column("id").slice(block.first_row, texts), pa.array(keys), pa.array(np.diff(first) + 1),
+                     pa.array(sums[0].astype(np.int64) + int(model.ends > 0)), pa.array(sums[1] + base_end), pa.array(sums[2] + length)],
                     _ROW)
                 rare = np.flatnonzero(~frequent)
                 none = pa.nulls(len(rare), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[text[rare]]), none, pa.array(hashes[rare].view(np.int64)), none, none,
-                     pa.array(each[rare]), pa.array(spelled[rare])], _ROW)
+                     pa.array(whole + each[rare]), pa.array(new + spelled[rare])], _ROW)
     return run
 
 
@@ -385,16 +431,17 @@ def score_texts(documents: DataFrame, training: Column, vocabulary: str | None =
         ranks = spark.sparkContext.broadcast(f.read())
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
                             F.coalesce(training, F.lit(False)).alias("learn"))
-    learn = docs.where("learn").select("text")
-    counts = stored(learn.mapInArrow(_count(path, ranks), "whole boolean, key long, n long")
-                    .groupBy("whole", "key").agg(F.sum("n").alias("n")), "word_counts")
     _, begins = encoding(path, ranks.value)
+    starts = spark.sparkContext.broadcast(begins)
+    encoded = stored(docs.mapInArrow(_encode(path, ranks), "id long, learn boolean, ids binary"), "subwords")
+    learn = encoded.where("learn").select("ids")
+    counts = stored(learn.mapInArrow(_count(starts), "whole boolean, key long, n long")
+                    .groupBy("whole", "key").agg(F.sum("n").alias("n")), "word_counts")
     pieces = counts.where("not whole").toArrow()  # as many rows as the vocabulary has ids at most
     per_id = np.zeros(len(begins))
     per_id[pieces["key"].to_numpy()] = pieces["n"].to_numpy()
     subwords = subword_classes(per_id, begins)
-    classes = learn.mapInArrow(_classes(path, ranks, spark.sparkContext.broadcast(subwords.class_of)), "classes binary")
-    weights = train_attention(stored(classes, "subword_classes"), subwords)
+    weights = train_attention(learn, starts, subwords)
 
     words = counts.where("whole")
     ends = learn.count()
@@ -413,15 +460,15 @@ def score_texts(documents: DataFrame, training: Column, vocabulary: str | None =
     order = np.argsort(hashes)
     total, distinct = total + ends, distinct + (ends > 0)
     model = Model(subwords, weights, hashes[order], top["n"].to_numpy()[order], total, distinct, ends,
-                  min(max(once / total, 1e-3), 0.5) if total else 1.0)
+                  min(max(once / total, 1e-3), 0.5) if total else 1.0, (ends + 0.5) / (total + 1))
 
-    rows = docs.select("id", "text").mapInArrow(
-        _score(path, ranks, spark.sparkContext.broadcast(model)),
+    rows = encoded.select("id", "ids").mapInArrow(
+        _score(starts, spark.sparkContext.broadcast(model)),
         "row long, id long, word long, n_tokens long, n_known long, base_score double, score double")
     n = F.coalesce("n", F.lit(0))
     other = F.col("n_tokens").isNull()
-    mixed = F.log10((1 - model.new_word) * n * F.pow(F.lit(10.0), F.col("base_score"))
-                    + model.new_word * F.pow(F.lit(10.0), F.greatest("score", F.lit(-300.0))))
+    counted = F.log10(n.cast("double")) + F.col("base_score")  # NULL for a word never counted
+    mixed = F.when(n > 0, F.greatest(counted, "score") + F.log10(1 + F.pow(F.lit(10.0), -F.abs(counted - F.col("score"))))).otherwise(F.col("score"))
     return (rows.join(words.where(~frequent).select(F.col("key").alias("word"), "n"), "word", "left")
             .select("row", "id", "n_tokens", F.when(other, (n > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
                     F.when(other, F.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))).otherwise(F.col("base_score")).alias("base_score"),

@@ -1,4 +1,4 @@
-from ledgerlens.llm.chat_format import format_replies, linear_messages, read_loss_text, read_turns
+from ledgerlens.llm.chat_format import best_branches, format_replies, linear_messages, read_loss_text, read_turns
 from pyspark.sql import functions as F
 
 SCHEMA = "tree long, message long, parent long, role string, text string, score double"
@@ -35,3 +35,16 @@ def test_long_thread_and_empty_table(spark):
     (r,) = back(format_replies(spark.createDataFrame(rows, SCHEMA))).collect()
     assert [t.text for t in r.turns] == [str(i) for i in range(70)]
     assert format_replies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_best_branches(spark):
+    """Made-up trees: ties, unrated replies, a missing parent, a circle and a repeated row."""
+    made = [(1, None, "user", "Hi\nthere", 0), (2, 1, "assistant", "low", 1), (3, 1, "assistant", None, 5), (4, 1, "assistant", "tie", 5),
+            (5, 3, "user", " last ", None), (6, 3, "user", "rated", -9), (9, None, "user", "alone", None), (9, None, "user", "alone", None),
+            (20, 99, "user", "lost", 1), (21, 20, "user", "lost too", 1), (30, 31, "user", "round", 1), (31, 30, "user", "and round", 1)]
+    made += [(100 + i, 99 + i if i else None, "user", str(i), 0) for i in range(130)]
+    table = spark.createDataFrame(made, "message_id long, parent_id long, role string, text string, score long")
+    got = {r.root_id: tuple(r)[1:] for r in best_branches(table.repartition(5)).collect()}
+    assert got == {1: (6, 3, "user: Hi\nthere\nassistant: \nuser: rated\n"), 9: (9, 1, "user: alone\n"),
+                   100: (229, 130, "".join(f"user: {i}\n" for i in range(130)))}
+    assert best_branches(table.where("false")).count() == 0

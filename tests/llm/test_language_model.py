@@ -47,13 +47,14 @@ def test_windows_score_every_token_once_without_looking_ahead(weights):
 
 def test_training_uses_every_subword_of_every_text_once(monkeypatch, weights):
     rng = np.random.default_rng(4)
-    texts = [rng.integers(0, lm.CLASSES, n).astype(np.uint8) for n in (1, 31, 32, 33, 5000, 64, 700)]
+    texts = [rng.integers(0, lm.CLASSES, n).astype(np.uint16) for n in (1, 31, 32, 33, 5000, 64, 700)]
     column = pa.array([b"left out", *[t.tobytes() for t in texts]], pa.binary())[1:]
-    batches = [pa.RecordBatch.from_arrays([part], ["classes"]) for part in (column[:4], column[4:])]
+    batches = [pa.RecordBatch.from_arrays([part], ["ids"]) for part in (column[:4], column[4:])]
     seen = []
     monkeypatch.setattr(lm, "train_on", lambda flat, rows: seen.extend(map(tuple, rows.tolist())) or flat)
+    shared = [SimpleNamespace(value=v) for v in (weights, np.zeros(lm.CLASSES, bool), np.arange(lm.CLASSES))]
     for turn in range(lm.ROUNDS):
-        list(lm._train(SimpleNamespace(value=weights), turn)(iter(batches)))
+        list(lm._train(*shared, turn)(iter(batches)))
     want = [t[i:i + lm.CONTEXT].tolist() for t in texts for i in range(0, len(t), lm.CONTEXT)]
     assert sorted(seen) == sorted(tuple(w + [-1] * (lm.CONTEXT - len(w))) for w in want)
 
@@ -78,5 +79,19 @@ def test_scores(spark, documents):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
     held_out = [r for i, r in got.items() if i < 600 and i % 10 == 0]
     assert sum(r.score for r in held_out) > 0.97 * sum(r.base_score for r in held_out)
+    assert got[600].score == got[601].score
     assert lm.score_texts(documents(rows[:5]), F.lit(False)).count() == 5
     assert lm.score_texts(documents([]), F.lit(True)).count() == 0
+
+
+def test_next_tokens_share_one(spark, documents):
+    """A text of one word, less its end, has the word's probability; with the end's, all counted words add up to less than 1."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    words = [f"{a}{b}" for a in "bcdfg" for b in ("an", "or", "ist", "ed")]
+    rows = [(i, " ".join(random.Random(i).choices(words, k=4))) for i in range(100)] + [(500 + i, w) for i, w in enumerate(words)]
+    rows += [(900, ""), (901, words[0]), (902, "an nbsp\u00a0 \u00a0inside"), (903, "zq" * 3000)]
+    got = {r.doc_id: r.score for r in lm.score_texts(documents(rows).withColumn("ids", F.lit(1)), F.col("doc_id") < 100).collect()}
+    assert got[901] == got[500] and got[903] < -1000
+    total = 10 ** got[900] + sum(10 ** (got[500 + i] - got[900]) for i in range(len(words)))
+    assert 0.8 < total <= 1

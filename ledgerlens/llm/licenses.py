@@ -1,7 +1,14 @@
-"""License notices in documents, found by the word shingles they share with templates.
+"""License notices in documents, found by MinHash over windows of text.
 
-A match shares most of a template's shingles, so documents that share none with any
-template are passed over; all others are compared with every template."""
+Every window of four neighbouring word shingles, of documents and of templates, has one
+MinHash value per band. A document that has a value of a template in any band is compared
+with that template on their full shingle sets.
+
+A notice that keeps 80% of its shingles has a whole window unchanged: one changed word
+costs up to five shingles in a row, so the others stay together. Such a window agrees in
+every band. Where only three of a window's shingles are left, it still agrees in some band
+with a probability of 97%. Templates with fewer shingles than a window are looked for by
+each of their shingles."""
 
 from __future__ import annotations
 
@@ -12,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5  # of a shingle
+WINDOW = 4  # shingles
+BANDS = 4  # of one MinHash value each
 _WORD = r"[\p{L}\p{N}]+(?:[.\-'][\p{L}\p{N}]+)*"
 
 #: Short notices by which works state their license.
@@ -71,27 +80,57 @@ def shingles(text: Column) -> Column:
     ).otherwise(F.array().cast("array<long>")))
 
 
+def window_keys(of_text: Column) -> Column:
+    """The distinct MinHash values of all windows of a text's shingles, over all bands."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(of_text) - WINDOW + 1, F.lit(1)))
+
+    def least(band: int) -> Column:
+        return bind(F.transform(of_text, lambda s: F.xxhash64(s, F.lit(band))),
+                    lambda ranks: F.transform(starts, lambda i: F.array_min(F.slice(ranks, i, WINDOW))))
+
+    return F.array_distinct(F.concat(*map(least, range(BANDS))))
+
+
+def _known(templates: DataFrame) -> Column:
+    """The templates as one value: all their keys and shingles, and both for each template by license."""
+    texts = (templates.where("license is not null").select("license", shingles(F.col("text")).alias("s"))
+             .where(F.size("s") > 0)
+             .select("license", F.struct(F.when(F.size("s") < WINDOW, F.col("s")).otherwise(window_keys(F.col("s"))).alias("keys"),
+                                         F.array_distinct("s").alias("shingles")).alias("template"))
+             .groupBy("license").agg(F.collect_list("template").alias("templates")))
+    every = F.flatten(F.collect_list("templates"))
+    return texts.agg(F.struct(F.array_distinct(F.flatten(every["keys"])).alias("keys"),
+                              F.array_distinct(F.flatten(every["shingles"])).alias("shingles"),
+                              F.collect_list(F.struct("license", "templates")).alias("licenses"))).scalar()
+
+
 def find_licenses(documents: DataFrame, templates: DataFrame, containment: float = 0.8, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """(doc_id, license, contained) for every license with a template of which the document
     has at least ``containment`` of the five-word shingles; ``contained`` is the largest share.
 
-    ``templates`` has license and text, a short list that is broadcast; a license can have several. Documents with
-    none of the templates' words that every match needs are passed over first, which
-    loses nothing. Null and blank texts and templates match nothing; a row without id is
-    reported with a null id; repeated rows are reported once each; other columns are
-    ignored."""
-    known = (templates.where("license is not null").select("license", F.array_distinct(shingles(F.col("text"))).alias("of_template"))
-             .where(F.size("of_template") > 0).groupBy("license").agg(F.collect_list("of_template").alias("of_license")))
-    wanted = known.agg(F.array_distinct(F.flatten(F.flatten(F.collect_list("of_license")))).alias("wanted"))
+    ``templates`` has license and text, a short list that every task gets; a license can
+    have several. Documents with none of the templates' words that every match needs are
+    passed over first, which loses nothing. Null and blank texts and templates match
+    nothing; a row without id is reported with a null id; repeated rows are reported once
+    each; other columns are ignored; without documents or templates the result is empty.
+    A text is handled whole in memory, with some 50 bytes a word."""
     docs = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-            .where(F.col("text").rlike(_needed_words(templates)))
-            .select("doc_id", shingles(F.col("text")).alias("of_text"))
-            .crossJoin(F.broadcast(wanted)).select("doc_id", F.array_intersect("of_text", "wanted").alias("shared"))
-            .where(F.size("shared") > 0))
-    share = F.array_max(F.transform("of_license", lambda t: F.size(F.array_intersect("shared", t)) / F.size(t)))
-    return (docs.crossJoin(F.broadcast(known)).select("doc_id", "license", share.alias("contained"))
-            .where(F.col("contained") >= containment))
+            .where(F.col("text").rlike(_needed_words(templates))).select("doc_id", "text", _known(templates).alias("known")))
+
+    def retrieved(of_text: Column) -> Column:
+        one_shingle = F.array_intersect(of_text, F.col("known.keys"))
+        keys = F.concat(one_shingle, F.array_intersect(window_keys(of_text), F.col("known.keys")))
+        return F.struct(keys.alias("keys"), F.array_intersect(of_text, F.col("known.shingles")).alias("shingles"))
+
+    def share(of_text: Column, of_license: Column) -> Column:
+        met = F.filter(of_license["templates"], lambda t: F.arrays_overlap(t["keys"], of_text["keys"]))
+        return F.array_max(F.transform(met, lambda t: F.size(F.array_intersect(of_text["shingles"], t["shingles"])) / F.size(t["shingles"])))
+
+    shares = bind(bind(shingles(F.col("text")), retrieved), lambda of_text: F.when(F.size(of_text["keys"]) > 0, F.filter(
+        F.transform("known.licenses", lambda known: F.struct(known["license"].alias("license"), share(of_text, known).alias("contained"))),
+        lambda found: found["contained"] >= containment)))
+    return docs.select("doc_id", F.inline(shares))
 
 
 def _needed_words(templates: DataFrame) -> str:

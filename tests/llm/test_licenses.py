@@ -1,3 +1,7 @@
+import random
+
+from pyspark.sql import functions as F
+
 from ledgerlens.llm.licenses import NOTICES, WORDINGS, find_licenses
 
 
@@ -35,3 +39,32 @@ def test_headers_and_license_texts_are_told_apart(spark, documents):
     templates = spark.createDataFrame([*NOTICES.items(), *WORDINGS], "license string, text string")
     got = [(r.doc_id, r.license) for r in find_licenses(documents([(i, t) for i, (t, _) in enumerate(rows)]), templates).collect()]
     assert sorted(got) == sorted((i, name) for i, (_, names) in enumerate(rows) for name in names)
+
+
+def test_edited_notices_against_brute_force(spark, documents, words):
+    """Made-up templates of 3 to 60 words in texts, with words changed, added and left out."""
+    def shingles(text):
+        w = text.lower().split()
+        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+    rng = random.Random(3)
+    known = [(f"license {i % 20}", " ".join(words(3 + 57 * i // 39))) for i in range(40)]
+    rows = []
+    for i in range(1500):
+        notice = rng.choice(known)[1].split()
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(notice))
+            notice[at:at + rng.randrange(2)] = words(rng.randrange(2))
+            notice = notice or words(1)
+        rows.append((i, " ".join([*words(rng.randrange(40)), *notice, *words(rng.randrange(40))])))
+    rows += [rows[0], (1500, " ".join(words(200_000)) + " " + known[39][1])]
+    want = []
+    for i, text in rows:
+        of_text = shingles(text)
+        best = {}
+        for name, template in known:
+            best[name] = max(best.get(name, 0), len(of_text & shingles(template)) / len(shingles(template)))
+        want += [(i, name, share) for name, share in best.items() if share >= 0.8]
+    clashing = documents(rows).withColumn("license", F.lit("x")).withColumn("known", F.lit(1)).withColumn("contained", F.lit(2))
+    got = find_licenses(clashing, spark.createDataFrame(known, "license string, text string")).collect()
+    assert len(want) > 800 and sorted(tuple(r) for r in got) == sorted(want)

@@ -4,7 +4,8 @@ Rolling-hash triggers cut every text into overlapping phrases. The dictionary ho
 each distinct phrase once, with its number of occurrences; the parse is the list of a
 text's phrases. All strings of a phrase that occurs twice repeat. Only the other
 phrases that share a trigger with some phrase need a look inside: the suffixes of
-those dictionary entries are brought into order, and equal neighbours repeat."""
+those dictionary entries are brought into order, and equal neighbours repeat. Where very
+many phrases share a trigger, their strings are counted one by one over all tasks."""
 
 from __future__ import annotations
 
@@ -19,6 +20,7 @@ from ledgerlens.llm.tables import sorted_runs, stored
 from ledgerlens.llm.text_hashing import mix, running_hash, text_blocks
 
 TRIGGER_BYTES = 32
+TASK_PHRASES = 4096  # distinct phrases with one trigger that one task compares, about 100 MB
 PIECE_BYTES = 1 << 20  # starts handled at once; longer texts are parsed in pieces
 _PLACE = np.uint64(PIECE_BYTES * 2 - 1)
 
@@ -107,24 +109,43 @@ _ENTRY = pa.schema([("id", pa.int64()), ("crc", pa.int64()), ("first", pa.int32(
                     ("trigger", pa.int64()), ("open", pa.bool_()), ("bytes", pa.binary())])
 
 
-def _equal_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Runs of strings in open phrases that also occur in another phrase with the trigger.
+def _suffixes(entries: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(entry, place in it, hash) of all strings of ``length`` bytes in dictionary entries.
 
     Strings are told apart by their place relative to the trigger and their content."""
+    data = entries["bytes"].to_pylist()
+    sizes = np.array([len(e) for e in data])
+    begins = np.cumsum(sizes) - sizes
+    sums, inverse = running_hash(np.frombuffer(b"".join(data), np.uint8))
+    counts = sizes - length + 1
+    entry = np.repeat(np.arange(len(data)), counts)
+    within = np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = begins[entry] + within
+    place = (within - entries["lead"].to_numpy()[entry]).astype(np.uint64)
+    return entry, within, mix(_hashes(sums, inverse, at, at + length) + place)
+
+
+def _strings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every string of the entries with its hash and place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TASK_PHRASES):
+                part = batch.slice(at, TASK_PHRASES)
+                entry, within, key = _suffixes(part, length)
+                first = part["first"].to_numpy()[entry] + within
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), part["id"].take(pa.array(entry)), part["crc"].take(pa.array(entry)),
+                     pa.array(first.astype(np.int32)), part["open"].take(pa.array(entry))], ["string", "id", "crc", "first", "open"])
+    return run
+
+
+def _equal_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs of strings in open phrases that also occur in another phrase with the trigger."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_runs(batches, ["trigger"]):
             if group.num_rows < 2:
                 continue
-            entries = group["bytes"].to_pylist()
-            sizes = np.array([len(e) for e in entries])
-            begins = np.cumsum(sizes) - sizes
-            sums, inverse = running_hash(np.frombuffer(b"".join(entries), np.uint8))
-            counts = sizes - length + 1
-            entry = np.repeat(np.arange(len(entries)), counts)
-            within = np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = begins[entry] + within
-            place = (within - group["lead"].to_numpy()[entry]).astype(np.uint64)
-            order_key = mix(_hashes(sums, inverse, at, at + length) + place)
+            entry, within, order_key = _suffixes(group, length)
             order = np.argsort(order_key, kind="stable")
             same = order_key[order][1:] == order_key[order][:-1]
             again = np.zeros(len(entry), bool)
@@ -191,23 +212,30 @@ def remove_repeated_text(documents: DataFrame, length: int = 200, id_column: str
 
     dictionary = (parse.groupBy("trigger", "phrase")
                   .agg(F.count("*").alias("n"), F.min(F.struct("id", "crc", "first")).alias("place")))
-    single = dictionary.where("n = 1").select("trigger").distinct().withColumn("compare", F.lit(True))
+    single = (dictionary.groupBy("trigger").agg(F.min("n").alias("fewest"), F.count("*").alias("phrases")).where("fewest = 1")
+              .select("trigger", F.lit(True).alias("compare"), (F.col("phrases") > TASK_PHRASES).alias("spread")))
     dictionary = stored(dictionary.join(single, "trigger", "left"), "dictionary")
     # open: true for a phrase that occurs once, false for the one copy of a repeated phrase it is compared with
     is_place = F.struct("id", "crc", "first") == F.col("place")
     runs = (parse.join(dictionary, ["trigger", "phrase"])
             .withColumn("open", F.when(F.col("n") == 1, True).when(F.col("compare") & is_place, False))
-            .groupBy("id", "crc").agg(F.collect_list(F.struct("first", "last", "lead", "trigger", "open")).alias("runs")))
+            .groupBy("id", "crc").agg(F.collect_list(F.struct("first", "last", "lead", "trigger", "open", "spread")).alias("runs")))
     texts = stored(docs.join(runs, ["id", "crc"], "left")
                    .withColumn("runs", F.coalesce("runs", F.array()))
                    .withColumn("inexact", F.exists("runs", lambda r: F.coalesce(r.open, F.lit(False)))), "parsed_texts")
 
-    within = (texts.select("id", "crc", "text", F.filter("runs", lambda r: r.open.isNotNull()).alias("runs"))
-              .where(F.size("runs") > 0)
-              .mapInArrow(_dictionary_entries(length), "id long, crc long, first int, lead short, trigger long, open boolean, bytes binary")
-              .repartition("trigger").sortWithinPartitions("trigger")
-              .mapInArrow(_equal_suffixes(length), "id long, crc long, first int, last int")
-              .groupBy("id", "crc").agg(F.collect_list(F.struct("first", "last")).alias("more")))
+    def entries(spread: bool) -> DataFrame:
+        wanted = F.filter("runs", lambda r: r.open.isNotNull() & (r.spread == spread))
+        return (texts.select("id", "crc", "text", wanted.alias("runs")).where(F.size("runs") > 0)
+                .mapInArrow(_dictionary_entries(length),
+                            "id long, crc long, first int, lead short, trigger long, open boolean, bytes binary"))
+
+    compared = (entries(False).repartition("trigger").sortWithinPartitions("trigger")
+                .mapInArrow(_equal_suffixes(length), "id long, crc long, first int, last int"))
+    strings = stored(entries(True).mapInArrow(_strings(length), "string long, id long, crc long, first int, open boolean"), "strings")
+    repeated = strings.groupBy("string").count().where("count > 1").select("string")
+    counted = strings.where("open").join(repeated, "string").select("id", "crc", "first", F.col("first").alias("last"))
+    within = compared.union(counted).groupBy("id", "crc").agg(F.collect_list(F.struct("first", "last")).alias("more"))
     whole = F.transform(F.filter("runs", lambda r: ~F.coalesce(r.open, F.lit(False))),
                         lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last")))
     exact = texts.where("not inexact").select("doc_id", "text", whole.alias("runs"))

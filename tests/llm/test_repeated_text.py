@@ -1,6 +1,8 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import repeated_text as rt
 
@@ -23,7 +25,9 @@ def brute(rows, length):
     return sorted(out)
 
 
-def test_removal_matches_comparing_all_strings(documents, words):
+@pytest.mark.parametrize("task_phrases", [rt.TASK_PHRASES, 3])
+def test_removal_matches_comparing_all_strings(documents, words, monkeypatch, task_phrases):
+    monkeypatch.setattr(rt, "TASK_PHRASES", task_phrases)
     rng = random.Random(9)
     shared = [" ".join(words(60)) for _ in range(4)]
     rows = []
@@ -34,8 +38,10 @@ def test_removal_matches_comparing_all_strings(documents, words):
             text = text[:len(text) // 2] + "#" + text[len(text) // 2:]
         rows.append((i, text))
     rows += [(70, None), (71, ""), (72, "ab" * 400), (73, "z" * 199), (74, "z" * 200), (75, "z" * 201), (76, rows[3][1]),
-             (77, shared[0][:200]), (78, shared[0][1:200]), (79, "En " * 300)]
-    got = rt.remove_repeated_text(documents(rows)).collect()
+             (77, shared[0][:200]), (78, shared[0][1:200]), (79, "En " * 300), (80, " ".join(words(9000)) + shared[1])]
+    rows.append(rows[0])  # a repeated row
+    clashing = documents(rows).withColumn("runs", F.lit(1)).withColumn("trigger", F.lit("x")).withColumn("crc", F.lit(2))
+    got = rt.remove_repeated_text(clashing).collect()
     assert sorted((r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in got) == brute(rows, 200)
     assert rt.remove_repeated_text(documents([])).count() == 0
 

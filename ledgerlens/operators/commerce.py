@@ -315,3 +315,30 @@ def traffic_source_revenue(orders: DataFrame, visits: DataFrame, days: int = 30)
         (F.sum(F.col("_c") * F.col("_share")) / 100).alias("shared_revenue"))
     return sums.select("month", "traffic_source", "last_visit_orders",
                        (F.col("_whole").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("last_visit_revenue"), "shared_revenue")
+
+
+def acquisition_quality(users: DataFrame, orders: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
+    """Per registration month and traffic source: users, those who came back after the
+    first 24 hours, buyers and revenue, all within ``days`` times 24 hours of registering.
+
+    Events and orders of a busy user are dealt over several tasks and reduced there."""
+    acquired = distinct_users(users.where(F.col("registration_date").isNotNull())
+                              .select("user_id", "registration_date", "traffic_source"))
+    joined = acquired.select("user_id", F.col("registration_date").alias("_from"),
+                             (F.col("registration_date") + F.make_dt_interval(F.lit(days))).alias("_until"))
+    next_day = F.col("_from") + F.make_dt_interval(F.lit(1))
+    returned = (join_busy_keys(joined, events.select("user_id", "event_id", "event_time"), "user_id", "event_id")
+                .where((F.col("event_time") >= next_day) & (F.col("event_time") < F.col("_until")))
+                .groupBy("user_id").agg(F.lit(True).alias("_returned")))
+    completed = (distinct_orders(orders.select("order_id", "user_id", "order_date", "amount", "status"))
+                 .where(clean_lower("status") == "completed").select("order_id", "user_id", "order_date", cents("amount").alias("_c")))
+    bought = (join_busy_keys(joined, completed, "user_id", "order_id")
+              .where((F.col("order_date") >= F.col("_from")) & (F.col("order_date") < F.col("_until")))
+              .groupBy("user_id").agg(F.lit(True).alias("_bought"), F.sum("_c").alias("_c")))
+    sums = (acquired.join(returned, "user_id", "left").join(bought, "user_id", "left")
+            .groupBy(month_label("registration_date").alias("month"), "traffic_source")
+            .agg(F.count("*").alias("users"), F.count("_returned").alias("returning_users"), F.count("_bought").alias("buyers"),
+                 F.coalesce(F.sum("_c"), F.lit(0)).cast("decimal(26,0)").alias("_c")))
+    return sums.select("month", "traffic_source", "users", "returning_users", "buyers",
+                       (F.col("_c") / 100).cast("decimal(28,2)").alias("revenue"),
+                       (F.col("_c").cast("double") / 100 / F.col("users")).alias("revenue_per_user"))

@@ -27,6 +27,7 @@ from ledgerlens.functions.expressions import (
 )
 from ledgerlens.functions.literals import date_lit
 from ledgerlens.operators.joins import join_busy_keys
+from ledgerlens.operators.quantiles import exact_median
 from ledgerlens.sources.tables import distinct_events, distinct_orders
 
 FUNNEL_STEPS = ("home_view", "add_to_cart", "payment_start", "purchase")
@@ -261,6 +262,25 @@ def funnel_step_change(events: DataFrame, split: str = SPLIT_DATE,
     return r.select(F.inline(F.array(*rows)))
 
 
+def checkout_step_delay(events: DataFrame, split: str = SPLIT_DATE,
+                        steps: Sequence[str] = FUNNEL_STEPS, days: int = PERIOD_DAYS) -> DataFrame:
+    """Median seconds from each funnel step to the next per platform, in the periods
+    before and after a split date. A period without such delays has a NULL median."""
+    before, _ = periods(split, days)
+    delays = F.array(*[F.struct(F.lit(k).alias("step_no"), F.lit(step).alias("step"),
+                                interval_micros(f"t{k}", f"t{k - 1}").alias("_us"))
+                       for k, step in enumerate(steps[1:], start=2)])
+    reached = (_step_times(in_periods(events, split, days), steps)
+               .select("platform", _in(F.col("day"), before).alias("_before"), F.inline(delays)).where("_us is not null"))
+    medians = exact_median(reached, ["platform", "step_no", "step", "_before"], "_us", bin_width=1_000_000)
+
+    def of(period: Column, name: str) -> list[Column]:
+        return [F.coalesce(F.max(F.when(period, F.col("n"))), F.lit(0)).cast("long").alias(f"n_{name}"),
+                (F.max(F.when(period, F.col("median"))) / 1e6).alias(f"median_{name}")]
+
+    return medians.groupBy("platform", "step_no", "step").agg(*of(F.col("_before"), "before"), *of(~F.col("_before"), "after"))
+
+
 def promotion_end_effect(orders: DataFrame, promotions: DataFrame, window_days: int = 14) -> DataFrame:
     """Orders, mean amount and mean delivery cost in the ``window_days``
     before and after each promotion's end.

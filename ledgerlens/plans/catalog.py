@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "repeat_purchase_rate": reports.repeat_purchase_rate_report,
     "cohort_revenue": reports.cohort_revenue_report,
     "traffic_source_revenue": reports.traffic_source_revenue_report,
+    "acquisition_quality": reports.acquisition_quality_report,
     "weekly_aov_growth": reports.weekly_aov_growth_report,
     "user_order_summary": reports.user_order_summary_report,
     "orphan_orders": reports.orphan_orders_report,
@@ -76,6 +77,7 @@ JOBS: dict[str, Job] = {
     "weekly_price_delivery_trend": diagnostic_reports.weekly_price_delivery_trend,
     "root_cause_report": root_cause.root_cause_report,
     "payment_error_recovery": diagnostic_reports.payment_error_recovery,
+    "checkout_step_delay": diagnostic_reports.checkout_step_delay,
     # A/B tests
     "ab_exposure_units": experiment_reports.exposure_units,
     "ab_lift": experiment_reports.lift,

@@ -91,3 +91,7 @@ def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_error_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return D.payment_error_recovery(_events(spark, folder))
+
+
+def checkout_step_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return D.checkout_step_delay(_events(spark, folder))

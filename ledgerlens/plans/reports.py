@@ -78,3 +78,7 @@ def cohort_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_source_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.traffic_source_revenue(read_table(spark, folder, "shop_orders"),
                                            daily_visits(read_table(spark, folder, "shop_events")))
+
+
+def acquisition_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.acquisition_quality(*[read_table(spark, folder, t) for t in ("shop_users", "shop_orders", "shop_events")])

@@ -110,3 +110,28 @@ def test_payment_error_recovery(spark):
                                    "event_id long, session_id string, event_time timestamp_ntz, event_type string, gateway string, value double")
     monday = dt.date(2025, 3, 3)
     assert rows(D.payment_error_recovery(events), "week_start", "gateway") == {(monday, "g1"): (2, 0, 0.0, 8.0), (monday, None): (1, 1, 1.0, 0.0)}
+
+
+def test_checkout_step_delay(spark):
+    made = [(1, "2025-03-09", "home_view", "10:00:00"), (1, "2025-03-09", "add_to_cart", "10:00:10.5"), (2, "2025-03-09", "home_view", "10:00:00"),
+            (2, "2025-03-09", "add_to_cart", "10:00:20"), (2, "2025-03-09", "payment_start", "10:01:20"), (3, "2025-03-10", "home_view", "10:00:00"),
+            (3, "2025-03-10", "add_to_cart", "10:00:03"), (3, "2025-04-07", "home_view", "10:00:00"), (3, "2025-04-07", "add_to_cart", "10:00:09")]
+    events = spark.createDataFrame([(n, u, at(f"{day} {t}"), kind, "web") for n, (u, day, kind, t) in enumerate(made)],
+                                   "event_id long, user_id long, event_time timestamp_ntz, event_type string, platform string")
+    assert rows(D.checkout_step_delay(events), "platform", "step_no") == {
+        ("web", 2): ("add_to_cart", 2, 15.25, 1, 3.0), ("web", 3): ("payment_start", 1, 60.0, 0, None)}
+    assert D.checkout_step_delay(events.limit(0)).count() == 0
+
+
+def test_acquisition_quality(spark):
+    start = "2025-01-31 12:00:00"
+    users = spark.createDataFrame([(1, at(start), "paid"), (1, at(start), "paid"), (2, at(start), "paid"), (3, at(start), "email"), (4, None, "paid")],
+                                  "user_id long, registration_date timestamp_ntz, traffic_source string")
+    events = spark.createDataFrame([(1, 1, at("2025-02-01 12:00:00")), (2, 1, at("2025-02-02")), (3, 2, at("2025-02-01 11:59:59")),
+                                    (4, 2, at("2025-03-02 12:00:00")), (5, None, at("2025-02-02"))], "event_id long, user_id long, event_time timestamp_ntz")
+    orders = spark.createDataFrame([
+        (1, 1, at(start), Decimal("30.00"), " Completed"), (1, 1, at(start), Decimal("30.00"), " Completed"), (2, 1, at("2025-02-09"), None, "completed"),
+        (3, 2, at("2025-03-02 11:59:59"), Decimal("1.00"), "completed"), (4, 2, at("2025-03-02 12:00:00"), Decimal("9.00"), "completed"),
+        (5, 3, at("2025-02-02"), Decimal("9.00"), "failed"), (6, None, at("2025-02-02"), Decimal("9.00"), "completed")], ORDERS)
+    assert rows(C.acquisition_quality(users, orders, events), "month", "traffic_source") == {
+        ("2025-01", "paid"): (2, 1, 2, Decimal("31.00"), 15.5), ("2025-01", "email"): (1, 0, 0, Decimal("0.00"), 0.0)}

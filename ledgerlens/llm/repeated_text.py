@@ -40,6 +40,13 @@ def pieces(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[
         yield at, part, np.array([0, len(part)])
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``PIECE_BYTES`` of text, which bounds what is held as Python objects."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text"), PIECE_BYTES):
+            yield batch.slice(block.first, len(block.starts) - 1)
+
+
 def phrases(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Parses texts into phrases: (text, first start, last start, trigger place, trigger hash, phrase hash).
 
@@ -94,7 +101,7 @@ def _parse(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _dictionary_entries(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The bytes of the phrases whose suffixes have to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             rows = []
             for key, crc, text, runs in zip(*[batch.column(c).to_pylist() for c in ("id", "crc", "text", "runs")]):
                 data = text.encode()
@@ -169,7 +176,7 @@ def _equal_suffixes(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Removes the runs' bytes: (document, bytes, spans removed, what is left)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             out = []
             for key, text, runs in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")]):
                 data, kept, spans, end = text.encode(), [], [], 0
@@ -183,7 +190,7 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                         spans.append((first, end))
                 kept.append(data[end:])
                 out.append((key, len(data), [{"start": a, "end": b} for a, b in spans], b"".join(kept)))
-            yield pa.RecordBatch.from_pydict(dict(zip(_RESULT.names, zip(*out))) if out else {n: [] for n in _RESULT.names}, _RESULT)
+            yield pa.RecordBatch.from_pydict(dict(zip(_RESULT.names, zip(*out))), _RESULT)
     return run
 
 

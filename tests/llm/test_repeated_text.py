@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +57,12 @@ def test_phrases_cover_every_string_once_and_pieces_agree(monkeypatch):
     monkeypatch.setattr(rt, "PIECE_BYTES", 700)
     begins = [o + j for o, part, s in rt.pieces(data, np.array([0, 5000]), 200) for j in range(len(part) - 199)]
     assert begins == list(range(4801))
+
+
+def test_texts_are_cut_in_pieces_of_bounded_size():
+    runs = pa.array([[{"first": 10, "last": 20}]] * 60, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), pa.array(["a" * 100_000] * 60), runs], ["doc_id", "text", "runs"])
+    parts = list(rt._cut(200)(iter([batch])))
+    assert max(part.num_rows for part in parts) <= rt.PIECE_BYTES // 100_000 + 1
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(r["doc_id"], len(r["kept"])) for r in rows] == [(i, 100_000 - 210) for i in range(60)]

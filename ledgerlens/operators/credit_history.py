loan_state_history: bring the versions of a state together in one shuffle

Symptom: loan_state_history shuffled eleven times the bytes of its delivery table; every reported state crossed the network three times.
Evidence: on 0.02 GB of deliveries, 279 MB were written to shuffles: 51 for the file contents, 95 to find the last state of a date in its file, 54 to join the order of deliveries and 78 to compare versions.
Fix: join the order of deliveries first, then shuffle states once by client, loan and date, which serves the grouping and the windows; a version's end comes from its run's last row instead of another grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1816 -> 1595 s, shuffle 3.78 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.80 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 805 -> 571 MB; at 6 GB of input CPU 10104 -> 6782 s, shuffle 25.48 -> 14.94 GB, spill 4.14 -> 1.18 GB, read 6.42 -> 6.42 GB, longest task 221 -> 99 s, peak JVM execution memory of a task 1409 -> 908 MB; with hot keys, at 1 GB of input CPU 2026 -> 1451 s, shuffle 3.78 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.80 GB, longest task 76 -> 66 s, peak JVM execution memory of a task 805 -> 571 MB.

@@ -131,19 +131,24 @@ def history_of_documents(documents: DataFrame) -> DataFrame:
     ``documents`` are those of :func:`deliveries_for_history`; refused deliveries
     count as never made. The rows with ``known_from`` at or before an
     instant and ``known_until`` after it (or NULL) are the states of each client's
-    latest delivery by then. Deliveries are numbered per client on narrow rows;
+    latest delivery by then. A client's deliveries are put in order on narrow rows;
     states meet only with the other versions of the same state."""
     in_order = Window.partitionBy("file_name").orderBy("received_at")
-    order = documents.select(F.col("file_name").alias("Client_id"), "received_at", F.row_number().over(in_order).alias("_n"),
+    order = documents.select(F.col("file_name").alias("Client_id"), "received_at",
                              F.lead("received_at").over(in_order).alias("_until"))
     values = ("Loan_Status", "Days_Expired", "Expired_Amount")
+    # the repartition serves the grouping and the windows after it, which would otherwise shuffle and sort the states again
     reported = (dated_states(states_from_documents(documents, keep=("received_at",)))
-                .groupBy(*LOAN, "Report_Date", "received_at").agg(_last_in_file(*values).alias("_s"))
-                .join(order, ["Client_id", "received_at"]))
-    versions = Window.partitionBy(*LOAN, "Report_Date").orderBy("_n")
-    last = F.lag(F.struct("_n", "_s")).over(versions)
-    same = F.coalesce((last["_n"] == F.col("_n") - 1) & last["_s"].eqNullSafe(F.col("_s")), F.lit(False))
-    runs = (reported.withColumn("_new", ~same).withColumn("_run", F.count_if("_new").over(versions))
-            .groupBy(*LOAN, "Report_Date", "_run").agg(
-                F.min("received_at").alias("known_from"), F.max_by("_until", "_n").alias("known_until"), F.first("_s").alias("_s")))
-    return runs.select(*LOAN, "Report_Date", "known_from", "known_until", *[f"_s.{v}" for v in values])
+                .join(order, ["Client_id", "received_at"])
+                .repartition(*LOAN, "Report_Date")
+                .groupBy(*LOAN, "Report_Date", "received_at", "_until").agg(_last_in_file(*values).alias("_s")))
+    versions = Window.partitionBy(*LOAN, "Report_Date").orderBy("received_at")
+    # unchanged since the client's delivery just before this one
+    same = (F.lag("_until").over(versions) == F.col("received_at")) & F.lag("_s").over(versions).eqNullSafe(F.col("_s"))
+    marked = (reported.withColumn("_begins", ~F.coalesce(same, F.lit(False)))
+              .withColumn("_ends", F.lead("_begins", 1, True).over(versions)))
+    # of each run of equal versions only the first and the last are left, so the last is the next row
+    runs = (marked.where("_begins or _ends")
+            .withColumn("known_until", F.when(F.col("_ends"), F.col("_until")).otherwise(F.lead("_until").over(versions)))
+            .where("_begins"))
+    return runs.select(*LOAN, "Report_Date", F.col("received_at").alias("known_from"), "known_until", *[f"_s.{v}" for v in values])

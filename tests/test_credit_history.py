@@ -3,6 +3,7 @@ delivery table against plain restatements of the rules."""
 
 import datetime as dt
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -98,6 +99,25 @@ def test_state_history_shows_what_was_known_at_any_time(spark):
     assert got == [(1, 1, None, 0), (2, 2, 4, 5), (2, 4, 5, 9), (2, 6, None, 5)]
 
 
+def test_state_history_of_odd_deliveries(spark):
+    """Made-up deliveries: a date given twice in a file, amounts without a number, an
+    empty file between equal ones, and one without a delivery time."""
+    def doc(*amounts):
+        return "<u><crdeal>" + "".join(f"<deallife dldateclc='2024-01-31' dlamtexp='{a}'/>" for a in amounts) + "</crdeal></u>"
+    delivered = {1: doc("7", "nan"), 2: doc("nan"), 3: doc("nan", "7"), 4: "<u/>", 5: doc("7"), None: doc("9")}
+    files = spark.createDataFrame([(name, day and at(f"2024-03-0{day}"), text) for name in ("c.xml", "d.xml") for day, text in delivered.items()],
+                                  "file_name string, received_at timestamp_ntz, content string")
+    history = H.history_of_documents(H.deliveries_for_history(files))
+    got = sorted((r.Client_id, r.Loan_id, r.known_from.day, r.known_until and r.known_until.day, r.Expired_Amount) for r in history.collect())
+    assert got == [(c, "unknown", *run) for c in ("c.xml", "d.xml") for run in ((1, 3, None), (3, 4, 7.0), (5, None, 7.0))]
+
+
+def test_versions_of_a_state_meet_in_one_shuffle(spark):
+    files = spark.createDataFrame([], "file_name string, received_at timestamp_ntz, content string")
+    plan = H.history_of_documents(H.deliveries_for_history(files.repartition(2)))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*Loan_id", plan)) == 1
+
+
 def test_history_law_on_the_delivery_table(spark, sf001):
     files = read_table(spark, sf001, "credit_files")
     history = credit_reports.state_history(spark, sf001)

@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import brute_credit as B
 from ledgerlens.operators import credit as C
 from ledgerlens.plans import credit_jobs as J
+from ledgerlens.sources import credit_files
 from ledgerlens.sources.credit_files import latest_deliveries, read_xml_folder
 
 FILES = "file_name string, received_at timestamp_ntz, content string"
@@ -209,6 +211,31 @@ def test_deals_raw_counts_every_deal(spark, sf001):
     assert C.deals_raw(df).count() == want
 
 
+def test_odd_attribute_texts(spark):
+    """Made-up texts: surrounded by white space, out of range, or with a line end that is no white space."""
+    texts = [None, "", " ", " +07\r\n", "12\u0085", "1 2", "9" * 20, "-3", " 1e999", "NaN ", ".5", "5\u2028", "2024-02-29 ", "2023-02-29", " Closed\t"]
+    t = F.col("t")
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, t string").orderBy("i").select(
+        C.int_or_null(t), C.int_or_zero(t), C.amount_or_zero(t), C.report_date(t).cast("string"), C.status_from_label(t),
+        C.status_from_label(t, {"Closed": 5, "closed": 6}), C.status_from_label(t, {}), C.month_end_date(F.lit("2024"), t).cast("string")).collect()
+    whole, zero, amount, date, status, first, none, month = (dict(enumerate(column)) for column in zip(*rows, strict=True))
+    assert {i: v for i, v in whole.items() if v is not None} == {3: 7, 7: -3}
+    assert zero == {i: v or 0 for i, v in whole.items()}
+    assert {i: v for i, v in amount.items() if v != 0.0} == {3: 7.0, 4: None, 6: 1e20, 7: -3.0, 8: None, 9: None, 10: 0.5, 11: None}
+    assert {i: v for i, v in date.items() if v} == {0: "1900-01-01 00:00:00", 12: "2024-02-29 00:00:00"}
+    assert [{i: v for i, v in found.items() if v} for found in (status, first, none)] == [{14: 2}, {14: 5}, {}]
+    assert {i: v for i, v in month.items() if v} == {3: "2024-07-31 00:00:00"}
+
+
+def test_typing_states_is_small_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long per state."""
+    documents = credit_files.classify(credit_files.parse_documents(
+        spark.createDataFrame([], "file_name string, received_at timestamp_ntz, content string")))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = C.states_from_documents(documents, fallbacks=True)._jdf.queryExecution().explainString(mode)
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_older_layout_status_words_are_configurable(spark):
     # made-up older-layout document whose status words are written in Ukrainian
     doc = ('<r><comp><crdeal><dlref>K1</dlref>'
